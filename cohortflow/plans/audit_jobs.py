@@ -1 +1,87 @@
-"""placeholder"""
+"""Monitoring and audit jobs over landed drops and the feature table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortflow.functions.dates import days_between, parse_iso_timestamp
+from cohortflow.operators import stays
+from cohortflow.operators.features import CATEGORICAL
+from cohortflow.plans.cohort import Cohort
+
+# Relative accuracy 1/ACCURACY for percentile_approx: rank error well under 1%.
+QUANTILE_ACCURACY = 10_000
+# Relative standard deviation of approx_count_distinct: 0.5% keeps the 2% bound.
+DISTINCT_RSD = 0.005
+
+
+def encounter_class_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Every stored encounter class spelling with volume and inpatient status."""
+    landed = Cohort(spark, source).landed("encounters")
+    return landed.groupBy(F.col("ENCOUNTERCLASS").alias("raw_class")).agg(
+        F.count(F.lit(1)).alias("rows")
+    ).withColumn("counts_as_inpatient", stays.is_inpatient(F.col("raw_class")))
+
+
+def monthly_encounter_volume(spark: SparkSession, source: str) -> DataFrame:
+    """Encounters, distinct patients and mean duration per month and class."""
+    landed = Cohort(spark, source).landed("encounters")
+    start = parse_iso_timestamp(F.col("START"))
+    stop = parse_iso_timestamp(F.col("STOP"))
+    return landed.groupBy("month", F.lower("ENCOUNTERCLASS").alias("encounter_class")).agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.count_distinct("PATIENT").alias("patients"),
+        F.avg(days_between(start, stop)).alias("mean_duration_days"),
+    )
+
+
+def stay_length_quantiles(spark: SparkSession, source: str, cutoff: str | None = None, secret: str | None = None) -> DataFrame:
+    """Approximate p50, p90 and p99 of qualifying stay length per month."""
+    cohort = Cohort(spark, source, secret=secret)
+    cohort.resolved_secret()
+    qualifying = stays.qualifying_stays(cohort.masked("encounters", cohort.cutoff(cutoff)))
+    q = F.percentile_approx("los_days", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return qualifying.groupBy("month").agg(F.count(F.lit(1)).alias("stays"), q.alias("q")).select(
+        "month", "stays", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+    )
+
+
+def distinct_patients_approx(spark: SparkSession, source: str) -> DataFrame:
+    """Rows and approximate distinct patients per month of landed observations.
+
+    HyperLogLog sketches merge map-side, so the hot patient costs nothing
+    extra: it is one register update per row, never a large group.
+    """
+    landed = Cohort(spark, source).landed("observations")
+    return landed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("PATIENT", DISTINCT_RSD).alias("approx_patients"),
+    )
+
+
+def readmission_rate_by_group(
+    spark: SparkSession, source: str, cutoff: str | None = None, secret: str | None = None, today=None
+) -> DataFrame:
+    """Rows, positives and readmission rate per demographic attribute value.
+
+    The five attributes are unpivoted into (attribute, value) pairs and
+    aggregated once; null values form their own group.
+    """
+    cohort = Cohort(spark, source, secret=secret, today=today)
+    cohort.resolved_secret()
+    features = cohort.features(cohort.cutoff(cutoff))
+    stack = "stack({n}, {pairs}) as (attribute, value)".format(
+        n=len(CATEGORICAL), pairs=", ".join(f"'{c}', `{c}`" for c in CATEGORICAL)
+    )
+    long = features.selectExpr(stack, "readmit_30d")
+    return long.groupBy("attribute", "value").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum((F.col("readmit_30d") == 1).cast("long")).alias("positives"),
+    ).withColumn("rate", F.col("positives") / F.col("rows"))
+
+
+__all__ = [
+    "distinct_patients_approx", "encounter_class_audit", "monthly_encounter_volume",
+    "readmission_rate_by_group", "stay_length_quantiles",
+]
