@@ -52,8 +52,12 @@ def qualifying_stays(
 
 
 def next_admission(stays: DataFrame, by: tuple[str, ...] = ("patient_token",)) -> DataFrame:
-    """Each stay with the START of the patient's following stay (by START, STOP)."""
-    w = Window.partitionBy(*by).orderBy("START", "STOP")
+    """Each stay with the START of the patient's following stay (by START, STOP).
+
+    Id and month only break ties between stays with equal START and STOP,
+    which makes the result deterministic.
+    """
+    w = Window.partitionBy(*by).orderBy("START", "STOP", "Id", "month")
     return stays.withColumn("next_start", F.lead("START").over(w))
 
 
