@@ -19,7 +19,10 @@ TODAY = "2027-01-01"
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="cohortflow-tests", shuffle_partitions=8)
+    session = build_session(
+        "local[8]", app_name="cohortflow-tests", shuffle_partitions=8,
+        extra_conf={"spark.driver.memory": "8g"},
+    )
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-tests-"))
     session.conf.set("spark.cohortflow.secret", SECRET)
     session.conf.set("spark.cohortflow.today", TODAY)
