@@ -95,15 +95,16 @@ def build_patient_features(
 ) -> DataFrame:
     """Whole feature job: mask, build features, report and guard, then write.
 
-    The masked tables are written first and the features are built from
-    them, as the de-identification boundary requires.  The label distribution
+    The masked tables it uses (patients, encounters, conditions) are written
+    first and the features are built from them, as the de-identification
+    boundary requires.  The label distribution
     is computed and the two-class guard applied before the feature table is
     written; the result is the written table read back.
     """
     cohort = _cohort(spark, source, secret, today)
     c = cohort.cutoff(cutoff)
     output = output or settings.new_run_folder(spark, "features")
-    paths = write_masked(spark, cohort, c, f"{output}/masked")
+    paths = write_masked(spark, cohort, c, f"{output}/masked", tables=("patients", "encounters", "conditions"))
     features = features_from_masked(
         read_masked(spark, paths["patients"], c),
         read_masked(spark, paths["encounters"], c),

@@ -16,18 +16,23 @@ so landing costs one scan plus a shuffle of the (few) appended months.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.months import is_calendar_month, require_calendar_month
+from cohortflow.functions.months import MONTH_PATTERN, is_calendar_month
 from cohortflow.sources.tables import FILE_ORDER, TableSpec
 
 # Append months are a handful per year; this bounds what is collected.
 MAX_APPEND_MONTHS = 100_000
 
 
+def _is_month(value: str) -> bool:
+    return re.match(MONTH_PATTERN, value) is not None
+
+
 class LandingError(RuntimeError):
     """A landing request conflicts with what is already landed."""
 
@@ -172,12 +177,14 @@ def land_table(
     """
     if overwrite and append:
         raise LandingError("overwrite and append exclude each other")
-    bad = invalid_month_rows(rows).select("month").distinct().limit(20).collect()
+    # One pass gives every delivered month folder and whether it got an
+    # append: one row per folder, a small and bounded result.
+    folders = rows.groupBy("month").agg(F.max("delivery").alias("last")).collect()
+    bad = sorted(str(r["month"]) for r in folders if r["month"] is None or not _is_month(r["month"]))
     if bad:
-        raise LandingError(f"invalid month folders: {sorted(r['month'] for r in bad)}")
-    months = sorted(r["month"] for r in rows.select("month").distinct().collect())
-    for m in months:
-        require_calendar_month(m)
+        raise LandingError(f"invalid month folders: {bad[:20]}")
+    months = sorted(r["month"] for r in folders)
+    appended = sorted(r["month"] for r in folders if r["last"] is not None and r["last"] > 0)
     existing = _landed_months(spark, path) & set(months)
     if existing and not (overwrite or append):
         raise LandingError(f"{spec.name}: months already landed: {sorted(existing)}")
@@ -190,13 +197,10 @@ def land_table(
         )
         merged = current.unionByName(rows)
         if spec.key is not None:
-            merged = _first_per_key(merged, spec.key)
+            merged = landed_rows(merged, spec, sorted(set(appended) | existing))
         to_write = merged.checkpoint(eager=True)
-    elif append and spec.key is not None:
-        appended = [m for m in months if m in set(append_months(rows))]
-        to_write = landed_rows(rows, spec, appended)
     elif spec.key is not None:
-        to_write = landed_rows(rows, spec)
+        to_write = landed_rows(rows, spec, appended)
     (
         to_write.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
