@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import days_between, parse_iso_timestamp
+from cohortflow.functions.dates import days_between, parse_iso_date, parse_iso_timestamp
 from cohortflow.operators import stays
 from cohortflow.operators.features import CATEGORICAL
 from cohortflow.plans.cohort import Cohort
+from cohortflow.sources.tables import CLINICAL_TABLES
 
 # Relative accuracy 1/ACCURACY for percentile_approx: rank error well under 1%.
 QUANTILE_ACCURACY = 10_000
@@ -81,7 +84,31 @@ def readmission_rate_by_group(
     ).withColumn("rate", F.col("positives") / F.col("rows"))
 
 
+def unparseable_dates(spark: SparkSession, source: str) -> DataFrame:
+    """Date cells of landed tables that strict parsing turns into nulls.
+
+    One row per (table_name, column_name, month) with the non-null cells
+    (``cells``) and those that fail to parse (``unparseable``): a data-quality
+    check on each delivery, since a failed parse silently nulls the value
+    downstream (an age, a stay, a label).
+    """
+    cohort = Cohort(spark, source)
+    parts = []
+    for name, spec in CLINICAL_TABLES.items():
+        landed = cohort.landed(name)
+        for col in spec.date_cols + spec.timestamp_cols:
+            parse = parse_iso_date if col in spec.date_cols else parse_iso_timestamp
+            cell = F.col(col)
+            parts.append(
+                landed.where(cell.isNotNull()).groupBy("month").agg(
+                    F.count(F.lit(1)).alias("cells"),
+                    F.sum(parse(cell).isNull().cast("long")).alias("unparseable"),
+                ).select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), "month", "cells", "unparseable")
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 __all__ = [
     "distinct_patients_approx", "encounter_class_audit", "monthly_encounter_volume",
-    "readmission_rate_by_group", "stay_length_quantiles",
+    "readmission_rate_by_group", "stay_length_quantiles", "unparseable_dates",
 ]

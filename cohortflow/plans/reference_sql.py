@@ -501,6 +501,22 @@ SELECT month, lower(ENCOUNTERCLASS) AS encounter_class, count(*) AS encounters,
        avg({_days(_ts('START'), _ts('STOP'))}) AS mean_duration_days
 FROM landed_encounters GROUP BY month, lower(ENCOUNTERCLASS)"""
 
+def _unparseable(table: str, col: str, kind: str) -> str:
+    parsed = _date(col) if kind == "date" else _ts(col)
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, month, count(*) AS cells, "
+        f"count(*) FILTER (WHERE ({parsed}) IS NULL) AS unparseable "
+        f"FROM landed_{table} WHERE {col} IS NOT NULL GROUP BY month"
+    )
+
+
+UNPARSEABLE_DATES = LANDED + "\n" + "\nUNION ALL\n".join([
+    _unparseable("patients", "BIRTHDATE", "date"), _unparseable("patients", "DEATHDATE", "date"),
+    _unparseable("encounters", "START", "ts"), _unparseable("encounters", "STOP", "ts"),
+    _unparseable("conditions", "START", "date"), _unparseable("conditions", "STOP", "date"),
+    _unparseable("observations", "DATE", "ts"),
+])
+
 QUERIES = {
     "land_month": LAND_MONTH,
     "landed_patients": LANDED_PATIENTS,
@@ -550,6 +566,7 @@ QUERIES = {
     "classification_metrics": CLASSIFICATION_METRICS,
     "encounter_class_audit": ENCOUNTER_CLASS_AUDIT,
     "monthly_encounter_volume": MONTHLY_ENCOUNTER_VOLUME,
+    "unparseable_dates": UNPARSEABLE_DATES,
 }
 
 # Queries whose reference SQL fixes a cutoff other than the latest month.
