@@ -418,10 +418,10 @@ REJECTED_REQUESTS = REQUESTS + "\nSELECT request_id, received_at, reason, field,
 def _logit(source: str) -> str:
     return f"""
 run AS (SELECT coalesce({{run_id}}, (SELECT run_id FROM model_terms ORDER BY trained_at DESC, run_id DESC LIMIT 1)) AS r),
-terms AS (SELECT * FROM model_terms WHERE run_id = (SELECT r FROM run)),
+terms AS (SELECT DISTINCT * FROM model_terms WHERE run_id = (SELECT r FROM run)),
 src AS ({source}),
 num AS (
-  SELECT s._key, sum(t.weight * ((coalesce(CASE t.feature {' '.join(f"WHEN '{c}' THEN CAST(s.{c} AS DOUBLE)" for c in _NUMERIC)} END, t.fill_number) - t.center) / t.scale)) AS z
+  SELECT s._key, coalesce(sum(t.weight * ((coalesce(CASE t.feature {' '.join(f"WHEN '{c}' THEN CAST(s.{c} AS DOUBLE)" for c in _NUMERIC)} END, t.fill_number) - t.center) / nullif(t.scale, 0))), 0) AS z
   FROM src s, terms t WHERE t.term = 'numeric' GROUP BY s._key
 ),
 fills AS (SELECT DISTINCT feature, fill_level FROM terms WHERE term = 'category'),
