@@ -26,7 +26,7 @@ def _cell(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,9 +40,23 @@ def _cell(v):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        x = round(x, 4)
+    return (x is None, str(x))
+
+
 def rows_of(records, columns) -> list[tuple]:
     out = [tuple(_cell(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_key(x) for x in t))
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def spark_rows(df, columns=None) -> tuple[list[str], list[tuple]]:
@@ -59,6 +73,6 @@ def duck_rows(con, sql: str, columns) -> list[tuple]:
 def assert_same(actual: list[tuple], expected: list[tuple], columns) -> None:
     assert len(actual) == len(expected), f"row counts differ: {len(actual)} != {len(expected)}"
     for i, (a, e) in enumerate(zip(actual, expected)):
-        if a != e:
-            diffs = [(c, x, y) for c, x, y in zip(columns, a, e) if x != y]
+        if not _same(a, e):
+            diffs = [(c, x, y) for c, x, y in zip(columns, a, e) if not _same(x, y)]
             raise AssertionError(f"row {i} differs: {diffs[:5]}")
