@@ -77,3 +77,21 @@ def test_split_sizes_follow_quotas(spark, sf0001):
     per_class = {c: counts.get((c, "test"), 0) + counts.get((c, "train"), 0) for c in (0, 1)}
     quotas = prep.test_quotas(per_class, 0.2)
     assert counts[(0, "test")] == quotas[0] and counts[(1, "test")] == quotas[1]
+
+
+def test_retrain_by_cutoff_follows_each_snapshot(spark, sf0001, scratch):
+    from cohortflow.plans import feature_jobs
+
+    result = {r["as_of"]: r for r in model_jobs.retrain_by_cutoff(spark, sf0001, output=f"{scratch}/runs").collect()}
+    backfill = feature_jobs.patient_features_backfill(spark, sf0001)
+    counts = {}
+    for r in backfill.groupBy("as_of", "readmit_30d").agg(F.count("*").alias("n")).collect():
+        counts.setdefault(r["as_of"], {})[r["readmit_30d"]] = r["n"]
+    trainable = {m for m, c in counts.items() if len(c) == 2 and min(c.values()) >= 2}
+    assert set(result) == trainable
+    for month in trainable:
+        quotas = prep.test_quotas(counts[month], 0.2)
+        assert result[month]["n_test"] == sum(quotas.values())
+        assert result[month]["test_positives"] == quotas[1]
+        assert result[month]["n_train"] + result[month]["n_test"] == sum(counts[month].values())
+    assert len({r["run_id"] for r in result.values()}) == len(result)
