@@ -39,8 +39,19 @@ def days_between(start: Column, end: Column) -> Column:
 
 
 def shift_timestamp(ts: Column, offset_days: Column) -> Column:
-    """Move a timestamp forward by whole days, keeping the time of day."""
-    return ts + F.make_dt_interval(offset_days)
+    """Move a timestamp forward by whole 24-hour days, keeping the UTC time of day.
+
+    The arithmetic is on microseconds since the epoch, so it is exact and
+    independent of the session time zone and its daylight-saving rules.
+    """
+    micros = F.unix_micros(ts) + offset_days.cast("long") * F.lit(int(MICROS_PER_DAY))
+    return F.timestamp_micros(micros)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def shift_date(d: Column, offset_days: Column) -> Column:

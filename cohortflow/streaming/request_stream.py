@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import settings
+from cohortflow.functions.dates import utc_date
 from cohortflow.operators import scoring
 from cohortflow.sources.tables import read_table, table_path
 
@@ -51,7 +52,7 @@ def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 
 def _day(col: str = "received_at"):
-    return F.to_date(F.col(col)).alias("day")
+    return utc_date(F.col(col)).alias("day")
 
 
 def daily_totals(scored: DataFrame, rejected: DataFrame) -> DataFrame:
