@@ -5,9 +5,18 @@ constant per patient, so every duration and gap, and hence every label, is the
 same as on the raw times.
 
 Plan shape: filter to qualifying stays first (the filter is part of the
-label's meaning: short and non-inpatient stays are invisible), then one
-``lead`` over a window partitioned by patient token and a ``bool_or`` grouped
-by the same key.  The window and the aggregate share one exchange.
+label's meaning: short and non-inpatient stays are invisible), then the next
+admission, then a ``bool_or`` grouped by patient (partial aggregation runs
+before its exchange).
+
+The next admission is not a plain ``lead`` over a window partitioned by
+patient: one patient may own a large share of all stays, and such a window
+sorts that patient's stays in a single task.  Stays are cut into time slices
+of START instead.  ``lead`` runs within (patient, slice); the last stay of a
+slice takes the first START of the patient's next non-empty slice, found by a
+second ``lead`` over one row per (patient, slice).  That table has at most one
+row per patient per slice, so even the busiest patient's row count there is
+bounded by the covered time span, not by its stay count.
 """
 
 from __future__ import annotations
@@ -15,9 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import days_between
+from cohortflow.functions.dates import MICROS_PER_DAY, days_between
 
 INPATIENT = "inpatient"
+# Width of the START slices that split each patient's stays across tasks.
+SLICE_DAYS = 30
 
 
 def encounter_durations(encounters: DataFrame) -> DataFrame:
@@ -51,14 +62,38 @@ def qualifying_stays(
     return stays.where(F.col("los_days") >= F.lit(float(min_los)))
 
 
-def next_admission(stays: DataFrame, by: tuple[str, ...] = ("patient_token",)) -> DataFrame:
+def next_admission(
+    stays: DataFrame, by: tuple[str, ...] = ("patient_token",), slice_days: int = SLICE_DAYS
+) -> DataFrame:
     """Each stay with the START of the patient's following stay (by START, STOP).
 
     Id and month only break ties between stays with equal START and STOP,
-    which makes the result deterministic.
+    which makes the result deterministic.  The order within a patient is the
+    order of slices and then the order within each slice, because the slice
+    is a non-decreasing function of START; stays with equal START always share
+    a slice.  ``slice_days`` changes only how the work is spread, not the result.
     """
-    w = Window.partitionBy(*by).orderBy("START", "STOP", "Id", "month")
-    return stays.withColumn("next_start", F.lead("START").over(w))
+    width = F.lit(int(slice_days) * int(MICROS_PER_DAY))
+    keys = [*by, "_slice"]
+    # One shuffle on (patient, slice) feeds both the window and the per-slice
+    # minimum; the two branches share it instead of each reading the stays.
+    sliced = stays.withColumn("_slice", F.floor(F.unix_micros("START") / width)).repartition(*keys)
+    within = Window.partitionBy(*keys).orderBy("START", "STOP", "Id", "month")
+    local = sliced.withColumn("_next_local", F.lead("START").over(within))
+    # The slice's first stay by the window's own order.  Reading exactly the
+    # window's columns keeps this branch's input identical to the window's
+    # when the caller needs no more, so the shuffle above runs once and is
+    # reused for both.
+    first = F.min(F.struct("START", "STOP", "Id", "month"))["START"]
+    firsts = sliced.groupBy(*keys).agg(first.alias("_first"))
+    across = Window.partitionBy(*by).orderBy("_slice")
+    following = firsts.select(*keys, F.lead("_first").over(across).alias("_next_slice_first"))
+    # Every stay has a START, so a null local lead marks the last stay of its slice.
+    return (
+        local.join(following, keys, "left")
+        .withColumn("next_start", F.coalesce("_next_local", "_next_slice_first"))
+        .select(*stays.columns, "next_start")
+    )
 
 
 def readmission_events(stays_with_next: DataFrame, lo: float = 2.0, hi: float = 30.0) -> DataFrame:

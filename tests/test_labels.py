@@ -76,3 +76,52 @@ def test_labels_survive_repartitioning(spark, sf0001):
     a = sorted(stays.label_patients(enc).collect())
     b = sorted(stays.label_patients(enc.repartition(7, "Id")).collect())
     assert a == b
+
+
+def _plain_next(df):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    w = Window.partitionBy("patient_token").orderBy("START", "STOP", "Id", "month")
+    return df.withColumn("next_start", F.lead("START").over(w))
+
+
+def _next_rows(df):
+    return sorted(
+        (r["patient_token"], r["Id"], r["month"], r["START"], r["STOP"], r["next_start"]) for r in df.collect()
+    )
+
+
+@pytest.fixture(scope="module")
+def busy_stays(spark):
+    """One patient with most stays, spread over years; ties, equal starts, pre-1970 starts."""
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for k in range(600):
+        start = BASE + dt.timedelta(days=rng.randint(-20000, 900), hours=rng.randint(0, 23))
+        rows.append(("hot", f"h{k}", start, start + dt.timedelta(days=rng.choice([2, 3, 5])), "202401"))
+    # Repeated starts, one of them repeated whole in another month.
+    rows.append(("hot", "r1", _t(10), _t(12), "202401"))
+    rows.append(("hot", "r2", _t(10), _t(14), "202401"))
+    rows.append(("hot", "r1", _t(10), _t(12), "202402"))
+    # Stays on both sides of a slice edge and a patient with a single stay.
+    rows += [("cold", "c1", _t(29.9), _t(32), "202401"), ("cold", "c2", _t(30.1), _t(33), "202401")]
+    rows.append(("lone", "l1", _t(5), _t(8), "202401"))
+    return spark.createDataFrame(rows, "patient_token string, Id string, START timestamp, STOP timestamp, month string")
+
+
+@pytest.mark.parametrize("slice_days", [1, 7, 30, 100000])
+def test_sliced_next_admission_equals_one_window(busy_stays, slice_days):
+    expected = _next_rows(_plain_next(busy_stays))
+    got = _next_rows(stays.next_admission(busy_stays, slice_days=slice_days))
+    assert got == expected
+
+
+def test_sliced_next_admission_on_sample_tables(spark, sf0001):
+    from cohortflow.plans.cohort import Cohort
+
+    cohort = Cohort(spark, sf0001)
+    qualifying = stays.qualifying_stays(cohort.masked("encounters", cohort.cutoff()))
+    assert _next_rows(stays.next_admission(qualifying)) == _next_rows(_plain_next(qualifying))

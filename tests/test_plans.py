@@ -34,10 +34,12 @@ def test_cutoff_filter_is_pushed_into_scans(spark, sf0001):
     assert "LessThanOrEqual(month,202603)" in plan
 
 
-def test_label_window_is_partitioned_by_patient(spark, sf0001):
+def test_label_window_is_split_by_patient_and_time_slice(spark, sf0001):
     plan = _plan(feature_jobs.readmission_labels(spark, sf0001))
     assert "SinglePartition" not in plan
-    assert "Window [" in plan and "patient_token" in plan
+    windows = [line for line in plan.splitlines() if "Window [lead(START" in line]
+    # The stay-level window never sorts all of one patient's stays in one task.
+    assert windows and all("_slice" in line.split("windowspecdefinition(")[1] for line in windows)
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
