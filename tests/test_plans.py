@@ -47,3 +47,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(df)
     scans = [line for line in plan.splitlines() if "ReadSchema" in line and "conditions" in line]
     assert scans and all("DESCRIPTION" not in line for line in scans)
+
+
+def test_label_stays_are_shuffled_once(spark, sf0001):
+    df = feature_jobs.readmission_labels(spark, sf0001)
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final
+    # The window and the per-slice first stay read one (patient, slice) shuffle.
+    assert "ReusedExchange" in final
