@@ -53,7 +53,7 @@ def words_of(text: str) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hash of each word, remembered for up to ``limit`` words."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 

@@ -13,19 +13,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, training: C
                     per_label: int, max_chars: int) -> tuple[list[dict], np.ndarray, np.ndarray]:
     """Texts, 0/1 labels and weights of at most ``per_label`` documents of each label.
 
-    Documents with the smallest hashes of their text are taken; texts longer
-    than ``max_chars`` are left out of the sample.  The weights restore the
-    share that each label has among all labelled training documents.  Each text
-    comes as a dict with ``text`` and ``lang``.
+    ``training`` is a condition on ``doc_id``.  The labelled ids with the
+    smallest hashes are taken, and of these the texts of at most ``max_chars``.
+    The weights restore the share that each label has among all labelled
+    training documents.  Each text comes as a dict with ``text`` and ``lang``.
     """
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    known = labels.select("doc_id", F.col(target).cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    rows = docs.where(training).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang")).join(known, "doc_id")
-    total = {r["label"]: r["count"] for r in docs.where(training).select("doc_id").join(known, "doc_id").groupBy("label").count().collect()}
-    parts = [rows.where((F.col("label") == k) & (F.length("text") <= max_chars))
-             .orderBy(F.xxhash64("text"), "doc_id").limit(per_label) for k in sorted(total)]
-    found = [r.asDict() for r in reduce(DataFrame.unionByName, parts).collect()] if parts else []
-    found.sort(key=lambda r: hash((r["doc_id"], r["label"])))
+    known = labels.where(training).select("doc_id", F.col(target).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    total = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    if not total:
+        return [], np.zeros(0, dtype=np.int64), np.zeros(0)
+    chosen = reduce(DataFrame.unionAll, [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+                                         for k in sorted(total)])
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"))
+    found = [r.asDict() for r in rows.where(F.length("text") <= max_chars).join(F.broadcast(chosen), "doc_id").collect()]
+    found.sort(key=lambda r: (hash((r["doc_id"], r["label"])), r["text"]))
     label = np.array([r["label"] for r in found], dtype=np.int64)
     taken = np.bincount(label, minlength=2)
     weight = np.array([total[k] / taken[k] for k in label.tolist()], dtype=np.float64)
