@@ -55,7 +55,7 @@ def split_item(text: str) -> tuple[str, str]:
 class Terms(dict):
     """Number of a word's term, without marks at its ends; 0 for terms of no item."""
 
-    def __init__(self, number: dict[bytes, int], limit: int = 400_000):
+    def __init__(self, number: dict[bytes, int], limit: int = 150_000):
         super().__init__()
         self.number, self.limit = number, limit
 

@@ -27,7 +27,7 @@ END_ID = 0
 #: Documents that one packing task places; each task leaves a few sequences part empty.
 DOCUMENTS_PER_TASK = 40_000
 #: Words whose token ids a Python worker remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 350_000
 
 
 class WordIds(dict):
