@@ -80,18 +80,6 @@ class Cohort:
             lambda: privacy.token_map(self.snapshot("patients", cutoff), self.resolved_secret(), self.max_days),
         )
 
-    def materialize_tokens(self, cutoff: str) -> DataFrame:
-        """Checkpoint the token map when several writes will read it."""
-        key = ("tokens", cutoff)
-        done = ("tokens-checkpointed", cutoff)
-        if done not in self._cache:
-            self._cache[key] = self.token_map(cutoff).checkpoint(eager=True)
-            self._cache[done] = True
-            # Masked plans built before the checkpoint would not see it.
-            for k in [k for k in self._cache if k[0] in ("masked", "labels", "features")]:
-                del self._cache[k]
-        return self._cache[key]
-
     def masked(self, name: str, cutoff: str, preset: str = "full") -> DataFrame:
         shift = PRESETS[preset][name]
         spec = spec_for(name)

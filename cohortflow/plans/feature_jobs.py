@@ -95,14 +95,18 @@ def build_patient_features(
 ) -> DataFrame:
     """Whole feature job: mask, build features, report and guard, then write.
 
-    The masked tables it uses (patients, encounters, conditions) are written
-    first and the features are built from them, as the de-identification
-    boundary requires.  The label distribution
-    is computed and the two-class guard applied before the feature table is
-    written; the result is the written table read back.
+    The two-class guard comes before any write.  Then the masked tables it uses
+    (patients, encounters, conditions) are written and the features are built
+    from them, as the de-identification boundary requires.  The label
+    distribution is kept in ``<output>/label_distribution``; the result is the
+    written feature table read back.
     """
     cohort = _cohort(spark, source, secret, today)
     c = cohort.cutoff(cutoff)
+    # The distribution has one row per label class; collecting it is bounded.
+    distribution = feat.label_distribution(cohort.features(c))
+    counted = distribution.collect()
+    feat.require_two_classes(counted)
     output = output or settings.new_run_folder(spark, "features")
     paths = write_masked(spark, cohort, c, f"{output}/masked", tables=("patients", "encounters", "conditions"))
     features = features_from_masked(
@@ -111,9 +115,7 @@ def build_patient_features(
         read_masked(spark, paths["conditions"], c),
         cohort.resolved_today(),
     )
-    # The distribution has one row per label class; collecting it is bounded.
-    distribution = feat.label_distribution(features).collect()
-    feat.require_two_classes(distribution)
+    spark.createDataFrame(counted, distribution.schema).write.mode("overwrite").parquet(f"{output}/label_distribution")
     path = f"{output}/patient_features"
     features.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -168,10 +170,11 @@ def readmission_backfill_by_cutoff(spark: SparkSession, source: str, secret: str
             F.sum("readmit_30d").cast("long").alias("positives"),
         )
     )
-    joined = patients.join(labels, "as_of", "left")
+    cutoffs = spark.createDataFrame([(m,) for m in months], "as_of string")
+    joined = cutoffs.join(patients, "as_of", "left").join(labels, "as_of", "left")
     labelled = F.coalesce(F.col("labelled"), F.lit(0)).cast("long")
     positives = F.coalesce(F.col("positives"), F.lit(0)).cast("long")
     return joined.select(
-        "as_of", "patients", labelled.alias("labelled"), positives.alias("positives"),
+        "as_of", F.coalesce("patients", F.lit(0)).cast("long").alias("patients"), labelled.alias("labelled"), positives.alias("positives"),
         F.when(labelled > 0, positives / labelled).alias("rate"),
     )

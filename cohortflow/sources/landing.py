@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 from cohortflow.functions.months import MONTH_PATTERN, is_calendar_month
 from cohortflow.sources.tables import FILE_ORDER, TableSpec
 
-# Append months are a handful per year; this bounds what is collected.
-MAX_APPEND_MONTHS = 100_000
-
-
 def _is_month(value: str) -> bool:
     return re.match(MONTH_PATTERN, value) is not None
 
@@ -52,11 +48,8 @@ def append_months(df: DataFrame) -> list[str]:
         .where(F.col("delivery") > 0)
         .select("month")
         .distinct()
-        .limit(MAX_APPEND_MONTHS + 1)
         .collect()
     )
-    if len(rows) > MAX_APPEND_MONTHS:
-        raise LandingError("too many append months to plan")
     return sorted(r["month"] for r in rows)
 
 
@@ -171,7 +164,9 @@ def land_table(
 
     An existing month is refused unless ``overwrite`` (replace it) or
     ``append`` (merge with it under the append rule) is given; the two exclude
-    each other.  Only the months present in ``rows`` are replaced, through
+    each other.  An append skips rows whose place in the drops has landed
+    already, so repeating it changes nothing, and keeps every column that
+    either side has.  Only the months present in ``rows`` are replaced, through
     dynamic partition overwrite, so an interrupted run leaves the landed
     months as they were.  Returns the months written.
     """
@@ -192,12 +187,17 @@ def land_table(
     if append and existing:
         # Merge with the landed rows, then cut the lineage so the target can be
         # overwritten while the merged result no longer reads from it.
-        current = spark.read.schema(rows.schema).parquet(path).where(
-            F.col("month").isin(sorted(existing))
+        current = (
+            spark.read.option("mergeSchema", True).parquet(path)
+            .withColumn("month", F.col("month").cast("string"))
+            .where(F.col("month").isin(sorted(existing)))
         )
-        merged = current.unionByName(rows)
+        place = ["month", *FILE_ORDER]
+        new = rows.join(current.select(place), place, "left_anti").select(*rows.columns)
+        merged = current.unionByName(new, allowMissingColumns=True)
         if spec.key is not None:
-            merged = landed_rows(merged, spec, sorted(set(appended) | existing))
+            gained = {r["month"] for r in new.select("month").distinct().collect()} & existing
+            merged = landed_rows(merged, spec, sorted(set(appended) | gained))
         to_write = merged.checkpoint(eager=True)
     elif spec.key is not None:
         to_write = landed_rows(rows, spec, appended)
@@ -210,6 +210,11 @@ def land_table(
     return months
 
 
+def write_discards(rows: DataFrame, spec: TableSpec, path: str) -> None:
+    """Keep the delivered rows that landing leaves out, with the reason, at ``path``."""
+    append_discards(rows, spec).write.mode("overwrite").parquet(path)
+
+
 def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a landed table back with its own schema (``month`` stays text)."""
     return spark.read.schema(schema).parquet(path)

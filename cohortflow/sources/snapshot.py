@@ -46,8 +46,7 @@ def resolve_cutoff(landed: dict[str, DataFrame], cutoff: str | None) -> str:
     if cutoff is None:
         return latest_cutoff(landed)
     cutoff = require_calendar_month(cutoff, "cutoff")
-    first = _months(landed).agg(F.min("month").alias("m")).collect()[0]["m"]
-    if first is None or first > cutoff:
+    if all(select_as_of(df, cutoff).select("month").isEmpty() for df in landed.values()):
         raise SnapshotError(f"cutoff {cutoff} selects no landed month")
     return cutoff
 

@@ -30,6 +30,9 @@ from cohortflow.sources.tables import read_table, table_path
 
 FEED = "scoring_requests"
 SCORED_COLUMNS = ("request_id", "patient_token", "probability", "prediction", "threshold", "run_id")
+#: What the scored view reads; given, so that a feed without a valid request works.
+SCORED_SCHEMA = ("request_id long, patient_token string, probability double, prediction int, "
+                 "threshold double, run_id string, batch_id long")
 
 
 def _ledger(parsed: DataFrame, model: scoring.ExportedModel) -> tuple[DataFrame, DataFrame]:
@@ -119,13 +122,16 @@ def run_request_stream(
     feed = read_feed(spark, source, schema, files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Copies of a request inside the batch are removed by the keyed views
-        # and the daily totals, so the batch is parsed as it came, once, and
-        # kept for the two writes that read it.
+        # The scored table is keyed by request: copies within the batch and
+        # requests scored by earlier batches are left out.  The batch is parsed
+        # once and kept for the writes that read it.
         parsed = scoring.parse_requests(batch).persist()
         scored, rejected = _ledger(parsed, model)
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        scored = scored.select("*", tag, _day())
+        scored = scored.dropDuplicates(["request_id"]).select("*", tag, _day())
+        if batch_id > 0:
+            earlier = spark.read.schema(scored.schema).parquet(f"{output}/scored").where(F.col("batch_id") < batch_id)
+            scored = scored.join(earlier.select("request_id"), "request_id", "left_anti").select(*scored.columns)
         rejected = rejected.select("*", tag, _day())
         _write(scored, f"{output}/scored", ["day", "batch_id"])
         _write(rejected, f"{output}/quarantine", ["day", "batch_id"])
@@ -155,7 +161,7 @@ def run_request_stream(
 
 def scored_view(spark: SparkSession, output: str) -> DataFrame:
     """The scored table with one row per request_id."""
-    scored = spark.read.parquet(f"{output}/scored")
+    scored = spark.read.schema(SCORED_SCHEMA).parquet(f"{output}/scored")
     first = scored.groupBy("request_id").agg(
         F.min_by(F.struct(*[c for c in SCORED_COLUMNS if c != "request_id"]), "batch_id").alias("r")
     )

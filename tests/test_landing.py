@@ -100,3 +100,18 @@ def test_snapshot_filter_reaches_the_scan(spark, sf001):
     cohort = Cohort(spark, sf001)
     plan = cohort.snapshot("observations", "202506")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "202506" in plan
+
+
+def test_repeated_append_changes_nothing_and_keeps_all_columns(spark, scratch):
+    path = f"{scratch}/patients"
+    columns = "Id string, NOTE string, month string, delivery int, feed string, line_no long"
+    first = spark.createDataFrame([("a", "kept", "202501", 0, "x", 1), ("a", "copy", "202501", 0, "x", 2)], columns)
+    late = spark.createDataFrame([("b", "202501", 1, "x", 1)], "Id string, month string, delivery int, feed string, line_no long")
+    landing.land_table(spark, first, PATIENTS, path)
+    landing.land_table(spark, first, PATIENTS, path, append=True)
+    assert spark.read.parquet(path).count() == 2
+    for _ in range(2):
+        landing.land_table(spark, late, PATIENTS, path, append=True)
+        rows = {(r["Id"], r["NOTE"]) for r in spark.read.parquet(path).collect()}
+        assert rows == {("a", "kept"), ("b", None)}
+        assert spark.read.parquet(path).count() == 2
