@@ -115,7 +115,7 @@ def _runs(key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     key, start = key[order], start[order]
     new = np.concatenate([[True], (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)])[: len(key)]
     first = np.flatnonzero(new)
-    return key[first], start[first], start[np.concatenate([first[1:], [len(key)]]).astype(np.int64) - 1]
+    return key[first], start[first], start[np.append(first[1:], len(key))[: len(first)] - 1]
 
 
 def _sorted_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

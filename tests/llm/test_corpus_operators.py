@@ -60,6 +60,13 @@ def test_repeats_match_brute_force(docs):
         assert sum(s["end"] - s["start"] for s in found[k]["removed"]) == sum(gone)
 
 
+def test_no_starts_make_no_runs():
+    none = np.zeros(0, dtype=np.int64)
+    assert [len(x) for x in repeats._runs(none, none)] == [0, 0, 0]
+    runs = repeats._runs(np.array([2, 1, 1, 1]), np.array([5, 4, 3, 9]))
+    assert [x.tolist() for x in runs] == [[1, 1, 2], [3, 9, 5], [4, 9, 5]]
+
+
 @pytest.mark.parametrize("group", [1, 20_000])
 def test_repeats_across_ranges(docs, monkeypatch, group):
     expected = {r["doc_id"]: bytes(r["kept"]) for r in repeats.without_repeats(docs).collect()}
