@@ -1,10 +1,12 @@
 """Score texts with a log-bilinear language model.
 
-The two words before a token predict a vector, whose products with the output
-vectors give every token's log-probability.  Noise-contrastive estimation fits
-the vectors in each task over all of its training text, and the tasks' results
-are averaged.  The most frequent words are outputs of their own; all others
-share one output, within which a word's share is its share of their counts.
+The two words before a token predict a vector.  Its products with the class
+vectors give the probability of the token's class, and its products with the
+output vectors of that class give the token's share of it.  Each task fits the
+vectors over all of its training text, and the tasks' results are averaged.
+Every frequent word has vectors of its own, and more words are frequent in a
+larger corpus.  All others share one output, within which a word's share is its
+share of their counts.
 """
 
 from __future__ import annotations
@@ -20,13 +22,16 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.common import fold, read_table, stored, text_slices, words_of
 
-#: Words with an output of their own.
-OUTPUTS = 1024
-#: Words whose counts every task holds; the rest are joined.
-FREQUENT = 200_000
+#: A word has vectors of its own if its count is at least the square root of all tokens over this number.
+FREQUENT_SHARE = 50
+#: Words whose counts every task holds, unless more have vectors; the rest are joined.
+COUNTED = 200_000
+#: Class ``k`` of the words by falling count ends after this number times ``k * k`` words.
+CLASS_GROWTH = 2.5
+#: Training tokens per modelled word that each task reads at least, which bounds the vectors passed on.
+TOKENS_PER_WORD = 100
 DIMENSIONS = 32
-NOISE = 64
-BATCH = 2048
+BATCH = 16_384
 RATE = 0.15
 #: Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 300_000
@@ -59,34 +64,39 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class LogBilinear:
-    """Context vectors for two positions, output vectors and output biases.
+    """Context vectors for two positions, and vectors and biases of classes and words.
 
-    Output 0 is every word without an output of its own; the context after the
-    last output stands for the start of a text.
+    Word 0 is every word without vectors of its own, and a class by itself; the
+    context after the last word stands for the start of a text.
     """
 
-    NAMES = ("near", "far", "out", "bias")
-
-    def __init__(self, class_counts: np.ndarray, seed: int = 13):
-        n, rng = len(class_counts), np.random.default_rng(seed)
-        self.share = (class_counts + 0.5) / (class_counts + 0.5).sum()
+    def __init__(self, word_counts: np.ndarray, seed: int = 13):
+        n, rng = len(word_counts), np.random.default_rng(seed)
+        ends = 1 + (CLASS_GROWTH * np.arange(int((n / CLASS_GROWTH) ** 0.5) + 2) ** 2).astype(np.int64)
+        self.edges = np.unique(np.concatenate([[0], np.minimum(ends, n)]))
+        share = (word_counts + 0.5) / (word_counts + 0.5).sum()
         self.near = rng.normal(0, 0.3, (n + 1, DIMENSIONS)).astype(np.float32)
         self.far = rng.normal(0, 0.3, (n + 1, DIMENSIONS)).astype(np.float32)
         self.out = np.zeros((n, DIMENSIONS), dtype=np.float32)
-        self.bias = np.log(self.share).astype(np.float32)
+        self.bias = np.log(share).astype(np.float32)
+        self.group = np.zeros((len(self.edges) - 1, DIMENSIONS), dtype=np.float32)
+        self.group_bias = np.log(np.add.reduceat(share, self.edges[:-1])).astype(np.float32)
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "tables"}
+    def _block(self, k: int) -> list[np.ndarray]:
+        """Views of all values of the words of class ``k``, or after the last class, of what all tokens share."""
+        if k == len(self.group):
+            return [self.near[-1], self.far[-1], self.group, self.group_bias]
+        words = slice(self.edges[k], self.edges[k + 1])
+        return [self.near[words], self.far[words], self.out[words], self.bias[words]]
 
-    def parameters(self) -> np.ndarray:
-        return np.concatenate([getattr(self, n).ravel() for n in self.NAMES])
+    def block(self, k: int) -> np.ndarray:
+        return np.concatenate([part.ravel() for part in self._block(k)])
 
-    def set_parameters(self, flat: np.ndarray) -> None:
+    def set_block(self, k: int, flat: np.ndarray) -> None:
         at = 0
-        for name in self.NAMES:
-            old = getattr(self, name)
-            setattr(self, name, flat[at : at + old.size].reshape(old.shape).astype(np.float32))
-            at += old.size
+        for part in self._block(k):
+            part[...] = flat[at : at + part.size].reshape(part.shape)
+            at += part.size
 
     def contexts(self, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Joined tokens of several texts with the token before each and the one before that."""
@@ -95,51 +105,85 @@ class LogBilinear:
         far = np.concatenate([np.concatenate([[start, start], t[:-2]])[: len(t)] for t in tokens])
         return np.concatenate(tokens), near, far
 
-    def fit(self, tokens: np.ndarray, near: np.ndarray, far: np.ndarray, state: dict, rng: np.random.Generator) -> None:
-        """One pass of noise-contrastive steps, scaled by each value's past gradients."""
-        log_noise = np.log(NOISE * self.share).astype(np.float32)
-        edges = np.cumsum(self.share)
+    def _classes(self, ordered: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+        """Class of each of the ascending tokens; tokens and words of each class that has several words."""
+        bounds = np.searchsorted(ordered, self.edges)
+        several = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.edges) > 1))
+        return np.repeat(np.arange(len(self.edges) - 1), np.diff(bounds)), [
+            (slice(bounds[k], bounds[k + 1]), slice(self.edges[k], self.edges[k + 1])) for k in several.tolist()]
+
+    def _step(self, state: dict, name: str, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
+        """Gradient step on some rows, scaled by each value's past gradients."""
+        values = getattr(self, name)
+        if name not in state:
+            state[name] = np.ones_like(values)
+        past = state[name][rows] + gradient * gradient
+        state[name][rows] = past
+        values[rows] -= RATE * gradient / np.sqrt(past)
+
+    def fit(self, tokens: np.ndarray, near: np.ndarray, far: np.ndarray, state: dict) -> None:
+        """One pass of gradient steps on the log loss."""
         for low in range(0, len(tokens), BATCH):
-            w, a, b = tokens[low : low + BATCH], near[low : low + BATCH], far[low : low + BATCH]
-            noise = np.minimum(np.searchsorted(edges, rng.random(NOISE)), len(edges) - 1)
-            predicted, own = self.near[a] + self.far[b], self.out[w]
-            true = (predicted * own).sum(axis=1) + self.bias[w] - log_noise[w]
-            false = predicted @ self.out[noise].T + self.bias[noise] - log_noise[noise]
-            true, false = 1 / (1 + np.exp(-true)) - 1, 1 / (1 + np.exp(-false))
-            back = true[:, None] * own + false @ self.out[noise]
-            out = _summed(w, true[:, None] * predicted, len(self.out))
-            np.add.at(out, noise, false.T @ predicted)
-            bias = np.bincount(w, true, len(self.out))
-            np.add.at(bias, noise, false.sum(axis=0))
-            for name, gradient in (("out", out), ("bias", bias), ("near", _summed(a, back, len(self.near))),
-                                   ("far", _summed(b, back, len(self.far)))):
-                past = state.setdefault(name, np.full(gradient.shape, 1.0, dtype=np.float32))
-                past += gradient * gradient
-                getattr(self, name)[...] -= RATE * gradient / np.sqrt(past)
+            order = low + np.argsort(tokens[low : low + BATCH])
+            w, a, b = tokens[order], near[order], far[order]
+            predicted = self.near[a] + self.far[b]
+            group, several = self._classes(w)
+            error = _error(self.group, self.group_bias, predicted, group)
+            back = error.T @ self.group
+            self._step(state, "group", slice(None), error @ predicted)
+            self._step(state, "group_bias", slice(None), error.sum(axis=1))
+            for own, words in several:
+                error = _error(self.out[words], self.bias[words], predicted[own], w[own] - words.start)
+                back[own] += error.T @ self.out[words]
+                self._step(state, "out", words, error @ predicted[own])
+                self._step(state, "bias", words, error.sum(axis=1))
+            self._step(state, "near", *_summed(a, back))
+            self._step(state, "far", *_summed(b, back))
 
     def log_probabilities(self, tokens: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """Natural log-probabilities, normalised over all outputs.
-
-        Products of all context and output vectors are taken once; one more
-        matrix product sums the exponentials for every pair of contexts.
-        """
-        if not hasattr(self, "tables"):
-            by_near, by_far = self.near @ self.out.T + self.bias, self.far @ self.out.T
-            top_near, top_far = by_near.max(axis=1, keepdims=True), by_far.max(axis=1, keepdims=True)
-            total = np.exp(by_near - top_near) @ np.exp(by_far - top_far).T
-            self.tables = by_near, by_far, np.log(np.maximum(total, 1e-37)) + top_near + top_far.T
-        by_near, by_far, total = self.tables
-        return (by_near[near, tokens] + by_far[far, tokens] - total[near, far]).astype(np.float64)
-
-
-def _summed(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows for each index."""
-    order = np.argsort(index.astype(np.int16), kind="stable")
+        """Natural log-probabilities, normalised over all classes and over the words of each class."""
+        found = np.empty(len(tokens))
+        for low in range(0, len(tokens), BATCH):
+            order = low + np.argsort(tokens[low : low + BATCH])
+            w, predicted = tokens[order], self.near[near[order]] + self.far[far[order]]
+            group, several = self._classes(w)
+            value = _log_share(self.group, self.group_bias, predicted, group)
+            for own, words in several:
+                value[own] += _log_share(self.out[words], self.bias[words], predicted[own], w[own] - words.start)
+            found[order] = value
+        return found
+
+
+def _scores(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """Score of each vector (rows) for each prediction (columns), at most zero."""
+    scores = vectors @ predicted.T
+    scores += bias[:, None]
+    scores -= scores.max(axis=0)
+    return scores
+
+
+def _error(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Softmax over the vectors, less one at the chosen one."""
+    error = _scores(vectors, bias, predicted)
+    np.exp(error, out=error)
+    error /= error.sum(axis=0)
+    error[chosen, np.arange(len(chosen))] -= 1
+    return error
+
+
+def _log_share(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithm of the chosen vector's softmax for each prediction."""
+    scores = _scores(vectors, bias, predicted)
+    own = scores[chosen, np.arange(len(chosen))]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def _summed(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct indexes and the sum of the rows for each."""
+    order = np.argsort(index)
     ordered = index[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    total = np.zeros((size, rows.shape[1]), dtype=np.float32)
-    total[ordered[first]] = np.add.reduceat(rows[order], first, axis=0)
-    return total
+    return ordered[first], np.add.reduceat(rows[order], first, axis=0)
 
 
 class Vocabulary(dict):
@@ -160,28 +204,31 @@ class Vocabulary(dict):
         return words, np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
 
 
-def fit_model(docs: DataFrame, vocabulary: Vocabulary, class_counts: np.ndarray) -> LogBilinear:
-    """Fit on all texts of ``docs``: each task makes one pass over its own, then parameters are averaged by tokens."""
-    model, outputs = LogBilinear(class_counts), len(class_counts)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
-    block = 4096
+def fit_model(docs: DataFrame, vocabulary: Vocabulary, word_counts: np.ndarray) -> LogBilinear:
+    """Fit on all texts of ``docs``: each task makes one pass over its own.
+
+    Then the vectors of each class of words are averaged by the tokens of that
+    class which the tasks read, and the class vectors by all tokens.
+    """
+    model, modelled = LogBilinear(word_counts), len(word_counts)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, word_counts))
+    tasks = max(1, int(word_counts.sum() / (TOKENS_PER_WORD * modelled)))
+    names = ["block", "seen", "total"]
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, start = shared.value
-        own, state, seen = LogBilinear(class_counts), {}, 0
-        own.set_parameters(start.parameters())
+        words, counts = shared.value
+        own, state, seen = LogBilinear(counts), {}, np.zeros(modelled, dtype=np.int64)
         rng = np.random.default_rng(TaskContext.get().partitionId())
         for _, texts in text_slices(batches):
             numbers = [words.numbers(t)[1] for t in texts]
-            tokens, near, far = own.contexts([np.where(n < outputs, n, 0) for n in numbers])
+            tokens, near, far = own.contexts([np.where(n < modelled, n, 0) for n in numbers])
             order = rng.permutation(len(tokens))
-            own.fit(tokens[order], near[order], far[order], state, rng)
-            seen += len(tokens)
-        if seen:
-            flat = own.parameters().astype(np.float64) * seen
-            parts = [flat[i : i + block] for i in range(0, len(flat), block)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts), pa.int64()),
-                                              pa.array(parts, pa.list_(pa.float64()))], names=["block", "seen", "total"])
+            own.fit(tokens[order], near[order], far[order], state)
+            seen += np.bincount(tokens, minlength=modelled)
+        for block, weight in enumerate([*np.add.reduceat(seen, own.edges[:-1]).tolist(), int(seen.sum())]):
+            if weight:
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([weight], pa.int64()),
+                                                  pa.array([own.block(block) * weight], pa.list_(pa.float32()))], names=names)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, list] = {}
@@ -189,16 +236,15 @@ def fit_model(docs: DataFrame, vocabulary: Vocabulary, class_counts: np.ndarray)
             for k, seen, total in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
                 held = sums.setdefault(k, [0, 0.0])
                 held[0] += seen
-                held[1] = held[1] + total.values.to_numpy()
-        if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s for s, _ in sums.values()], pa.int64()),
-                                              pa.array([t for _, t in sums.values()], pa.list_(pa.float64()))],
-                                             names=["block", "seen", "total"])
-
-    schema = "block int, seen long, total array<double>"
-    rows = docs.select("text").mapInArrow(fit, schema).repartition("block").mapInArrow(add, schema).collect()
-    if rows:
-        model.set_parameters(np.concatenate([np.array(r["total"]) / r["seen"] for r in sorted(rows, key=lambda r: r["block"])]))
+                held[1] = held[1] + total.values.to_numpy().astype(np.float64)
+        for k, (seen, total) in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([seen], pa.int64()),
+                                              pa.array([total / seen], pa.list_(pa.float32()))], names=names)
+
+    schema = "block int, seen long, total array<float>"
+    found = docs.select("text").coalesce(tasks).mapInArrow(fit, schema).repartition("block").mapInArrow(add, schema).toArrow()
+    for block, mean in zip(found["block"].to_pylist(), found["total"]):
+        model.set_block(block, mean.values.to_numpy())
     return model
 
 
@@ -216,14 +262,15 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts = stored(count_words(docs.where(training)))
     types, total, once = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0)),
                                     F.count_if(F.col("count") == 1)).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
+    modelled = counts.where(F.col("count") >= total**0.5 / FREQUENT_SHARE).count()
+    top = counts.orderBy(F.desc("count"), "word").limit(max(COUNTED, modelled)).toArrow()
     vocabulary = Vocabulary(top["word"].to_pylist(), top["count"].to_pylist())
-    own = vocabulary.counts[: OUTPUTS + 1]
+    own = vocabulary.counts[: modelled + 1]
     tail = total - int(own.sum()) + max(1, once)
-    class_counts = np.concatenate([[tail], own[1:]]).astype(np.float64)
-    model = fit_model(docs.where(training), vocabulary, class_counts)
+    word_counts = np.concatenate([[tail], own[1:]]).astype(np.float64)
+    model = fit_model(docs.where(training), vocabulary, word_counts)
     shared = spark.sparkContext.broadcast((vocabulary, model))
-    outputs, divisor = len(class_counts), float(total + types + 1)
+    outputs, divisor = len(word_counts), float(total + types + 1)
     unseen_share, base_unseen = np.log10(max(1, once) / tail), -np.log10(divisor)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

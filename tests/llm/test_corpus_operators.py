@@ -146,6 +146,19 @@ def test_language_model_is_normalised_and_counts_are_exact(spark, docs):
     assert np.exp(model.log_probabilities(every, np.full(3, 1), np.full(3, 3))).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_language_model_learns_the_context_of_every_frequent_word(spark):
+    # Made-up pairs of words that always follow each other; all 3,000 words are equally frequent.
+    rng = random.Random(3)
+    pairs = [(f"a{k}", f"b{k % 30}x{k}") for k in range(1500)]
+    texts = [" ".join(w for p in rng.sample(pairs, 1500) for w in p) for _ in range(60)]
+    wrong = " ".join(w for k in range(1500) for w in (pairs[k][0], pairs[(k + 750) % 1500][1]))
+    rows = [*enumerate(texts), (100, " ".join(w for p in pairs for w in p)), (101, wrong)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in language_model.score_texts(table, F.col("doc_id") < 100).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert (found[100]["score"] - found[101]["score"]) / 1500 > 0.5
+
+
 def test_languages_without_letters_are_undetermined(spark):
     sample = {"aa": "kata mira sola " * 40, "bb": "zub wex quv yoz " * 40}
     texts = [(1, "mira kata sola kata"), (2, "quv zub yoz wex"), (3, None), (4, "12 !?"), (5, "")]
