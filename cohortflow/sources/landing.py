@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.months import MONTH_PATTERN, is_calendar_month
@@ -152,6 +152,24 @@ def _landed_months(spark: SparkSession, path: str) -> set[str]:
     return found
 
 
+def _refuse_changed_rows(rows: DataFrame, current: DataFrame, spec: TableSpec) -> None:
+    """Fail when a row differs from the landed row at its place; a column that one side lacks is null there."""
+    place = ["month", *FILE_ORDER]
+    values = [c for c in dict.fromkeys([*current.columns, *rows.columns]) if c not in place]
+    side = lambda df, name, c: F.col(f"{name}.`{c}`") if c in df.columns else F.lit(None)
+    same = [side(rows, "new", c).eqNullSafe(side(current, "old", c)) for c in values]
+    at_place = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in place]
+    changed = (
+        rows.alias("new").join(current.alias("old"), reduce(Column.__and__, at_place))
+        .where(~reduce(Column.__and__, same, F.lit(True)))
+        .select(*[f"new.{c}" for c in place]).first()
+    )
+    if changed is not None:
+        raise LandingError(
+            f"{spec.name}: another row has landed at {changed.asDict()}; a different drop needs its own delivery number"
+        )
+
+
 def land_table(
     spark: SparkSession,
     rows: DataFrame,
@@ -164,9 +182,9 @@ def land_table(
 
     An existing month is refused unless ``overwrite`` (replace it) or
     ``append`` (merge with it under the append rule) is given; the two exclude
-    each other.  An append skips rows whose place in the drops has landed
-    already, so repeating it changes nothing, and keeps every column that
-    either side has.  Only the months present in ``rows`` are replaced, through
+    each other.  An append skips rows that have landed already at the same place
+    in the drops, so repeating it changes nothing, and fails when the row landed
+    there is a different one.  It keeps every column that either side has.  Only the months present in ``rows`` are replaced, through
     dynamic partition overwrite, so an interrupted run leaves the landed
     months as they were.  Returns the months written.
     """
@@ -192,6 +210,7 @@ def land_table(
             .withColumn("month", F.col("month").cast("string"))
             .where(F.col("month").isin(sorted(existing)))
         )
+        _refuse_changed_rows(rows, current, spec)
         place = ["month", *FILE_ORDER]
         new = rows.join(current.select(place), place, "left_anti").select(*rows.columns)
         merged = current.unionByName(new, allowMissingColumns=True)
