@@ -45,9 +45,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = contaminated(docs, read_table(spark, source, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item.
+
+    They are told by their text, since ids may be missing or repeated.
+    """
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    found = contaminated(docs.select(digest.alias("doc_id"), "text"), read_table(spark, source, "benchmark")).select(
+        F.col("doc_id").alias("_digest")).distinct()
+    return docs.join(found, digest == F.col("_digest"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

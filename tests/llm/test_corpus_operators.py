@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortflow.llm import (
     decontamination,
     language,
@@ -217,6 +218,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found[3]["headers"] == {"etag": "W/1", "date": "new", "server": "s"}
 
 
+def test_leaks_are_dropped_whatever_their_ids(spark, tmp_path):
+    item = _words(22, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, item), (5, item + " " + _words(40, 30)), (5, _words(41, 80)), (None, _words(42, 80)), (6, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, table, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == set(rows[2:])
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     assert repeats.without_repeats(none).count() == 0
