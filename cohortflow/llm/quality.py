@@ -45,6 +45,8 @@ class QualityModel:
     """Filters ``taps[j, byte]`` summed over the bytes of a window, then a logistic layer."""
 
     def __init__(self, seed: int = 7):
+        #: Whether the model has seen both labels.
+        self.fitted = False
         rng = np.random.default_rng(seed)
         self.values = {
             "taps": rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32),
@@ -64,6 +66,7 @@ class QualityModel:
     def fit(self, texts: list[str], label: np.ndarray, weight: np.ndarray, seed: int = 11) -> None:
         """Minimise the weighted log loss by gradient steps on small batches."""
         rng, adam, values = np.random.default_rng(seed), Adam(self.values, 0.01), self.values
+        self.fitted = len(np.unique(label)) == 2
         for turn in range(PASSES):
             adam.rate = 0.01 * (1 - turn / PASSES) + 0.001
             for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 16)):

@@ -20,8 +20,10 @@ from cohortflow.llm.similarity import similar_documents
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; without examples of both labels all stay."""
     model = fit_quality(docs, read_table(spark, source, "labels"))
+    if not model.fitted:
+        return docs
     return with_quality(docs, model, "_quality").where("_quality >= 0.5").drop("_quality")
 
 

@@ -227,6 +227,13 @@ def test_leaks_are_dropped_whatever_their_ids(spark, tmp_path):
     assert {tuple(r) for r in kept} == set(rows[2:])
 
 
+@pytest.mark.parametrize("label", [None, 0])
+def test_all_documents_stay_without_examples_of_both_labels(spark, docs, tmp_path, label):
+    known = [] if label is None else [(k, label) for k in range(13)]
+    spark.createDataFrame(known, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     assert repeats.without_repeats(none).count() == 0
