@@ -8,6 +8,8 @@ parts, where the inner products are computed exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -166,18 +168,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` nearest rows found for each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Nearness is the inner product in double precision; ties go to the smaller
-    id, and a row is never its own neighbour.  Unusable vectors, and those whose
-    length differs from the longest, take no part.  Repeated rows count once
-    per row in the index; a repeated query is answered once.  An empty table
-    gives an empty result.
+    id, and a row is never its own neighbour.  Unusable vectors take no part.
+    Vectors are compared with those that have as many numbers, one search for
+    each such width.  Repeated rows count once per row in the index; a repeated
+    query is answered once per width.  An empty table gives an empty result.
     """
+    rows = usable(vectors)
+    widths = rows.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect()
+    found = [_nearest_of_width(rows.where(F.size("embedding") == w), is_query, k, w, total) for w, total in widths]
+    if not found:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionAll, found)
+
+
+def _nearest_of_width(rows: DataFrame, is_query: Column, k: int, width: int, total: int) -> DataFrame:
+    """:func:`nearest` among ``total`` usable vectors of ``width`` numbers each."""
     schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()),
                            T.StructField("score", T.DoubleType())])
-    rows = usable(vectors)
-    width, total = rows.agg(F.max(F.size("embedding")), F.count("*")).first()
-    if not total:
-        return rows.sparkSession.createDataFrame([], schema).selectExpr("query_id", "1 as rank", "vec_id", "score")
-    rows = rows.where(F.size("embedding") == width)
     parts = int(min(MAX_PARTS, max(1, total // PART_ROWS)))
     sample = rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).orderBy(
         F.xxhash64("vec_id"), "vec_id").limit(parts * SAMPLE_PER_PART).toArrow()

@@ -234,6 +234,13 @@ def test_all_documents_stay_without_examples_of_both_labels(spark, docs, tmp_pat
     assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
 
 
+def test_a_longer_array_leaves_the_others_their_neighbours(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.9, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 1.0, 0.0]), (5, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(table, F.lit(True), 1).collect()}
+    assert found == {(0, 1), (1, 0), (2, 1), (3, 4), (4, 3)}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     assert repeats.without_repeats(none).count() == 0
