@@ -23,9 +23,9 @@ from cohortflow.llm.common import fold, read_table, text_slices
 #: Labelled characters kept per language, and the most taken from one text.
 SAMPLE_CHARS = 24_000
 EXCERPT_CHARS = 400
-#: Letters told apart; rarer ones share one symbol, and all else is a space.
+#: Letters with a symbol of their own; all other letters of the sample are written with several symbols.
 LETTERS = 62
-#: Characters parsed as one lane; phrases never cross the end of a lane.
+#: Symbols parsed as one lane; phrases never cross the end of a lane.
 LANE = 1024
 #: Lanes stepped through together.
 LANES_AT_ONCE = 2048
@@ -92,23 +92,32 @@ class PhraseModel:
     def __init__(self, sample: dict[str, str]):
         self.languages = sorted(sample)
         letters = Counter(c for text in sample.values() for c in text.lower() if _LETTER.match(c))
-        self.alphabet = "".join(c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:LETTERS])
+        self.alphabet = "".join(c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0])))
+        #: Symbols that follow the first one of a letter without its own symbol.
+        self.digits = next(n for n in range(9) if LETTERS**n > len(self.alphabet) - LETTERS)
         self.width = LETTERS + 2
         self.steps = [self._table(suffix_automaton(self.symbols(sample[l]).tolist())) for l in self.languages]
 
     def _codes(self) -> np.ndarray:
-        """Symbol of each code point: 0 for a space, 1 for a rare letter, then the alphabet."""
-        codes = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=np.uint8, count=0x110000)
+        """Symbols of each code point, filled up with 255.
+
+        0 is a space, 1 a letter outside the sample, and the next ones are the
+        most frequent letters.  Any other letter is 1 and its number in digits.
+        """
+        codes = np.full((0x110000, 1 + self.digits), 255, dtype=np.uint8)
+        codes[:, 0] = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=np.uint8, count=0x110000)
         for k, letter in enumerate(self.alphabet):
+            own = [k + 2] if k < LETTERS else [1, *((k - LETTERS) // LETTERS**n % LETTERS + 2 for n in range(self.digits))]
             for form in {letter, letter.upper()}:
                 if len(form) == 1:
-                    codes[ord(form)] = k + 2
+                    codes[ord(form), : len(own)] = own
         return codes
 
     def symbols(self, text: str) -> np.ndarray:
         if not hasattr(self, "codes"):
             self.codes = self._codes()
-        return self.codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+        found = self.codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)].ravel()
+        return found[found != 255] if self.digits else found
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "codes"}

@@ -241,6 +241,15 @@ def test_a_longer_array_leaves_the_others_their_neighbours(spark):
     assert found == {(0, 1), (1, 0), (2, 1), (3, 4), (4, 3)}
 
 
+def test_languages_of_large_scripts_are_told_apart():
+    # Made-up languages: each draws its words from 300 Chinese characters of its own, and one uses Latin letters.
+    rng = random.Random(8)
+    draw = lambda low: " ".join("".join(chr(low + rng.randrange(300)) for _ in range(2)) for _ in range(1500))
+    model = language.PhraseModel({"aa": draw(0x4E00), "bb": draw(0x5E00), "cc": "kata mira sola " * 900})
+    texts = [draw(0x4E00)[:200] for _ in range(20)] + [draw(0x5E00)[:200] for _ in range(20)] + ["sola kata"]
+    assert model.identify(texts)[0] == ["aa"] * 20 + ["bb"] * 20 + ["cc"]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     assert repeats.without_repeats(none).count() == 0
