@@ -250,6 +250,15 @@ def test_languages_of_large_scripts_are_told_apart():
     assert model.identify(texts)[0] == ["aa"] * 20 + ["bb"] * 20 + ["cc"]
 
 
+def test_rows_without_an_id_link_their_near_duplicates(spark):
+    base = _words(1, 300).split()
+    near, other = [*base[:150], "changed", *base[151:]], _words(2, 300).split()
+    rows = [(None, base), (7, base), (3, near), (None, other), (9, [*other[:99], "changed", *other[100:]])]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = sorted((r["doc_id"] or 0, r["component_id"]) for r in similarity.similar_documents(table).collect())
+    assert found == [(0, 3), (0, 9), (3, 3), (7, 3), (9, 9)]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     assert repeats.without_repeats(none).count() == 0
