@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.settings import checkpoint_root
@@ -87,3 +87,27 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         value = value * np.uint64(0x9E3779B97F4A7C15) + words[k : k + n]
     return np.unique(mixed(value))
+
+
+def ranked(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Stored rows with ``_place``, from 0 within equal ``group`` columns by ``order``, and ``_size`` of the group.
+
+    Rows are sorted in ranges of group and order, so no group is sorted by one
+    task; counts per range then give each range its first place.  Nulls come
+    first and form a group.  ``order`` should tell most rows apart: rows equal
+    in all of it stay in one range.
+    """
+    keys = [*group, *order]
+    rows = stored(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id()))
+    rows = rows.withColumn("_range", F.shiftright("_row", 33))
+    names = [f"_g{i}" for i in range(len(group))]
+    starts = rows.groupBy(F.col("_range").alias("_in"), *[F.col(g).alias(n) for g, n in zip(group, names)]).agg(
+        F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(*(names or [F.lit(0)]))
+    starts = starts.withColumn("_before", F.sum("_rows").over(whole.orderBy("_in")) - F.col("_rows")).withColumn(
+        "_size", F.sum("_rows").over(whole))
+    same = F.col("_range") == F.col("_in")
+    for g, n in zip(group, names):
+        same &= F.col(g).eqNullSafe(F.col(n))
+    return rows.join(starts, same).withColumn("_place", F.col("_row") - F.col("_first") + F.col("_before")).select(
+        *df.columns, "_place", "_size")
