@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.months import MONTH_PATTERN, is_calendar_month
-from cohortflow.sources.tables import FILE_ORDER, TableSpec
+from cohortflow.sources.tables import FILE_ORDER, PROVENANCE, TableSpec, hadoop_path
 
 def _is_month(value: str) -> bool:
     return re.match(MONTH_PATTERN, value) is not None
@@ -119,33 +119,37 @@ def append_discards(df: DataFrame, spec: TableSpec, appended: list[str] | None =
     return invalid.unionByName(dupes)
 
 
-def month_report(landed: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
-    """One row per (table_name, month): rows, distinct non-null ids, deliveries."""
+def month_report(landed: dict[str, DataFrame], specs: dict[str, TableSpec], missing: bool = False) -> DataFrame:
+    """One row per (table_name, month): rows, distinct non-null ids, deliveries.
+
+    With ``missing`` also the null cells, provenance left out.
+    """
     parts = []
     for name, df in landed.items():
         spec = specs[name]
         distinct_ids = (
             F.count_distinct(spec.key) if spec.key else F.lit(None).cast("long")
         )
+        columns = ["rows", "distinct_ids", "deliveries"]
+        counts = [F.count(F.lit(1)), distinct_ids, F.count_distinct("delivery")]
+        if missing:
+            cells = [F.col(c).isNull().cast("long") for c in df.columns if c not in PROVENANCE]
+            columns.append("missing_cells")
+            counts.append(F.sum(reduce(Column.__add__, cells, F.lit(0))))
         parts.append(
-            df.groupBy("month").agg(
-                F.count(F.lit(1)).alias("rows"),
-                distinct_ids.alias("distinct_ids"),
-                F.count_distinct("delivery").alias("deliveries"),
-            ).select(F.lit(name).alias("table_name"), "month", "rows", "distinct_ids", "deliveries")
+            df.groupBy("month").agg(*[n.alias(c) for n, c in zip(counts, columns)])
+            .select(F.lit(name).alias("table_name"), "month", *columns)
         )
     return reduce(DataFrame.unionByName, parts)
 
 
 def _landed_months(spark: SparkSession, path: str) -> set[str]:
     """Month partitions already present under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    folder, fs = hadoop_path(spark, path)
+    if not fs.exists(folder):
         return set()
     found = set()
-    for status in fs.listStatus(hadoop_path):
+    for status in fs.listStatus(folder):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("month="):
             found.add(name[len("month="):])
@@ -177,6 +181,7 @@ def land_table(
     path: str,
     overwrite: bool = False,
     append: bool = False,
+    discards: str | None = None,
 ) -> list[str]:
     """Write delivered ``rows`` into the month-partitioned table at ``path``.
 
@@ -184,9 +189,11 @@ def land_table(
     ``append`` (merge with it under the append rule) is given; the two exclude
     each other.  An append skips rows that have landed already at the same place
     in the drops, so repeating it changes nothing, and fails when the row landed
-    there is a different one.  It keeps every column that either side has.  Only the months present in ``rows`` are replaced, through
-    dynamic partition overwrite, so an interrupted run leaves the landed
-    months as they were.  Returns the months written.
+    there is a different one.  It keeps every column that either side has.  Only
+    the months present in ``rows`` are replaced, through dynamic partition
+    overwrite, so an interrupted run leaves the landed months as they were.
+    Rows that the append rule leaves out are recorded at ``discards``, see
+    :func:`record_discards`.  Returns the months written.
     """
     if overwrite and append:
         raise LandingError("overwrite and append exclude each other")
@@ -201,7 +208,7 @@ def land_table(
     existing = _landed_months(spark, path) & set(months)
     if existing and not (overwrite or append):
         raise LandingError(f"{spec.name}: months already landed: {sorted(existing)}")
-    to_write = rows
+    to_write, candidates = rows, rows
     if append and existing:
         # Merge with the landed rows, then cut the lineage so the target can be
         # overwritten while the merged result no longer reads from it.
@@ -216,10 +223,15 @@ def land_table(
         merged = current.unionByName(new, allowMissingColumns=True)
         if spec.key is not None:
             gained = {r["month"] for r in new.select("month").distinct().collect()} & existing
-            merged = landed_rows(merged, spec, sorted(set(appended) | gained))
+            appended = sorted(set(appended) | gained)
+            candidates = merged
+            merged = landed_rows(merged, spec, appended)
         to_write = merged.checkpoint(eager=True)
     elif spec.key is not None:
         to_write = landed_rows(rows, spec, appended)
+    if discards is not None and spec.key is not None:
+        # Before the write, which replaces rows that the candidates are read from.
+        record_discards(spark, append_discards(candidates, spec, appended), discards)
     (
         to_write.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -229,9 +241,17 @@ def land_table(
     return months
 
 
-def write_discards(rows: DataFrame, spec: TableSpec, path: str) -> None:
-    """Keep the delivered rows that landing leaves out, with the reason, at ``path``."""
-    append_discards(rows, spec).write.mode("overwrite").parquet(path)
+def record_discards(spark: SparkSession, found: DataFrame, path: str) -> None:
+    """Add rows that landing leaves out, with the reason, to the record at ``path``.
+
+    What earlier runs recorded stays; a place in the drops is recorded once.
+    """
+    folder, fs = hadoop_path(spark, path)
+    if fs.exists(folder):
+        place = ["month", *FILE_ORDER]
+        known = spark.read.schema(found.schema).parquet(path).select(F.struct(*place).alias("_place"))
+        found = found.join(known, F.struct(*place) == F.col("_place"), "left_anti")
+    found.write.mode("append").parquet(path)
 
 
 def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -89,6 +89,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as Hadoop objects: it may lie in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` (a file or a folder of part files)."""
     return spark.read.parquet(table_path(root, name))

@@ -26,16 +26,27 @@ from pyspark.sql import functions as F
 from cohortflow import settings
 from cohortflow.functions.dates import utc_date
 from cohortflow.operators import scoring
+from cohortflow.operators.training import load_trained
 from cohortflow.sources.tables import read_table, table_path
 
 FEED = "scoring_requests"
 SCORED_COLUMNS = ("request_id", "patient_token", "probability", "prediction", "threshold", "run_id")
-#: What the scored view reads; given, so that a feed without a valid request works.
+#: What the views read; given, so that a feed without a valid, a rejected or any request works.
 SCORED_SCHEMA = ("request_id long, patient_token string, probability double, prediction int, "
                  "threshold double, run_id string, batch_id long")
+QUARANTINE_SCHEMA = "request_id long, received_at timestamp, reason string, field string, payload string, batch_id long"
+DAILY_SCHEMA = "day date, requests long, scored long, rejected long, positives long, mean_probability double"
 
 
-def _ledger(parsed: DataFrame, model: scoring.ExportedModel) -> tuple[DataFrame, DataFrame]:
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, without rows while nothing has been written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def _ledger(parsed: DataFrame, model) -> tuple[DataFrame, DataFrame]:
     valid = scoring.valid_requests(parsed)
     scored = scoring.score(valid, model, ("request_id", "patient_token", "received_at"))
     rejected = scoring.rejected_requests(parsed)
@@ -110,29 +121,35 @@ def run_request_stream(
     run_id: str | None = None,
     files_per_trigger: int | None = None,
     checkpoint: str | None = None,
+    model=None,
 ) -> None:
     """Run the scoring stream over everything available, then stop.
 
     ``output`` holds the tables and, unless ``checkpoint`` is given, the
     stream checkpoint; rerunning with the same folders resumes where the last
-    run stopped.
+    run stopped.  Requests are scored with ``model``, else with the exported run
+    ``run_id``.
     """
-    model = scoring.load_exported(read_table(spark, source, "model_terms"), run_id)
+    model = model or scoring.load_exported(read_table(spark, source, "model_terms"), run_id)
     schema = read_table(spark, source, FEED).schema
     feed = read_feed(spark, source, schema, files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The scored table is keyed by request: copies within the batch and
-        # requests scored by earlier batches are left out.  The batch is parsed
+        # Both tables are keyed by request: copies within the batch and
+        # requests that earlier batches wrote are left out.  The batch is parsed
         # once and kept for the writes that read it.
         parsed = scoring.parse_requests(batch).persist()
         scored, rejected = _ledger(parsed, model)
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        scored = scored.dropDuplicates(["request_id"]).select("*", tag, _day())
-        if batch_id > 0:
-            earlier = spark.read.schema(scored.schema).parquet(f"{output}/scored").where(F.col("batch_id") < batch_id)
-            scored = scored.join(earlier.select("request_id"), "request_id", "left_anti").select(*scored.columns)
-        rejected = rejected.select("*", tag, _day())
+
+        def new(rows: DataFrame, table: str) -> DataFrame:
+            rows = rows.dropDuplicates(["request_id"]).select("*", tag, _day())
+            if batch_id == 0:
+                return rows
+            earlier = _read(spark, f"{output}/{table}", rows.schema).where(F.col("batch_id") < batch_id)
+            return rows.join(earlier.select("request_id"), "request_id", "left_anti").select(*rows.columns)
+
+        scored, rejected = new(scored, "scored"), new(rejected, "quarantine")
         _write(scored, f"{output}/scored", ["day", "batch_id"])
         _write(rejected, f"{output}/quarantine", ["day", "batch_id"])
         # Days touched by this batch: a short list, bounded by the feed's span.
@@ -142,8 +159,8 @@ def run_request_stream(
             return
         touched = F.col("day").isin(days)
         totals = daily_totals(
-            spark.read.schema(scored.schema).parquet(f"{output}/scored").where(touched),
-            spark.read.schema(rejected.schema).parquet(f"{output}/quarantine").where(touched),
+            _read(spark, f"{output}/scored", scored.schema).where(touched),
+            _read(spark, f"{output}/quarantine", rejected.schema).where(touched),
         )
         _write(totals, f"{output}/daily", ["day"])
         parsed.unpersist()
@@ -161,7 +178,7 @@ def run_request_stream(
 
 def scored_view(spark: SparkSession, output: str) -> DataFrame:
     """The scored table with one row per request_id."""
-    scored = spark.read.schema(SCORED_SCHEMA).parquet(f"{output}/scored")
+    scored = _read(spark, f"{output}/scored", SCORED_SCHEMA)
     first = scored.groupBy("request_id").agg(
         F.min_by(F.struct(*[c for c in SCORED_COLUMNS if c != "request_id"]), "batch_id").alias("r")
     )
@@ -169,23 +186,28 @@ def scored_view(spark: SparkSession, output: str) -> DataFrame:
 
 
 def quarantine_view(spark: SparkSession, output: str) -> DataFrame:
-    rejected = spark.read.parquet(f"{output}/quarantine")
+    rejected = _read(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
     cols = ("received_at", "reason", "field", "payload")
     first = rejected.groupBy("request_id").agg(F.min_by(F.struct(*cols), "batch_id").alias("r"))
     return first.select("request_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def daily_view(spark: SparkSession, output: str) -> DataFrame:
-    daily = spark.read.parquet(f"{output}/daily")
-    return daily.select(
-        F.col("day").cast("date").alias("day"), "requests", "scored", "rejected", "positives", "mean_probability"
-    )
+    return _read(spark, f"{output}/daily", DAILY_SCHEMA)
+
 
+def score_request_stream(
+    spark: SparkSession, source: str, run_id: str | None = None, output: str | None = None,
+    model_folder: str | None = None, threshold: float = 0.5,
+) -> DataFrame:
+    """Score the whole feed as a stream; the keyed scored table.
 
-def score_request_stream(spark: SparkSession, source: str, run_id: str | None = None, output: str | None = None) -> DataFrame:
-    """Score the whole feed as a stream; the keyed scored table."""
+    With ``model_folder`` the stream uses the model saved there and decides at
+    ``threshold``, else an exported run with its own threshold.
+    """
     output = output or settings.new_run_folder(spark, "request-stream")
-    run_request_stream(spark, source, output, run_id)
+    model = load_trained(spark, model_folder, threshold) if model_folder else None
+    run_request_stream(spark, source, output, run_id, model=model)
     return scored_view(spark, output)
 
 

@@ -115,3 +115,17 @@ def test_repeated_append_changes_nothing_and_keeps_all_columns(spark, scratch):
         rows = {(r["Id"], r["NOTE"]) for r in spark.read.parquet(path).collect()}
         assert rows == {("a", "kept"), ("b", None)}
         assert spark.read.parquet(path).count() == 2
+
+
+def test_discards_stay_on_record(spark, scratch):
+    path, record = f"{scratch}/patients", f"{scratch}/discards"
+    first = _patients(spark, [("a", 1.0, 1.0, "202501", 0, "s", 1), ("a", 2.0, 2.0, "202501", 0, "s", 2), ("b", 1.0, 1.0, "202502", 0, "s", 1)])
+    late = _patients(spark, [("a", 9.0, None, "202501", 1, "s", 1), ("c", 3.0, 3.0, "202501", 1, "s", 2)])
+    later = _patients(spark, [("b", 4.0, 4.0, "202502", 1, "s", 1)])
+    expected = []
+    for rows, left_out in ((first, []), (late, [("202501", 0, 2, 1), ("202501", 1, 1, 1)]), (late, []), (later, [("202502", 1, 1, 1)])):
+        landing.land_table(spark, rows, PATIENTS, path, append=True, discards=record)
+        expected += left_out
+        found = spark.read.parquet(record).select("month", "delivery", "line_no", "kept_line_no").collect()
+        assert sorted(tuple(r) for r in found) == expected
+    assert spark.read.parquet(path).count() == 3
