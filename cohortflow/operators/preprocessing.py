@@ -104,7 +104,7 @@ class FittedStats:
     categorical: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
 
     def numeric_features(self) -> list[str]:
-        return [c for c in NUMERIC if c in self.numeric]
+        return list(self.numeric)
 
     def categorical_features(self) -> list[str]:
         return [c for c in CATEGORICAL if c in self.categorical]
@@ -120,13 +120,13 @@ def _long(df: DataFrame, cols: list[str], cast: str) -> DataFrame:
     return df.selectExpr(stack)
 
 
-def fit_numeric(train: DataFrame) -> dict[str, tuple[float, float, float]]:
+def fit_numeric(train: DataFrame, columns: tuple[str, ...] = NUMERIC) -> dict[str, tuple[float, float, float]]:
     """Exact median, then mean and population std after filling with it.
 
     A column with no value is dropped; a zero deviation scales by 1.  The
     result holds three numbers per feature.
     """
-    cols = [c for c in NUMERIC if c in train.columns]
+    cols = [c for c in columns if c in train.columns]
     if not cols:
         return {}
     medians = {r["feature"]: r["median"] for r in exact_medians(_long(train, cols, "double"), "feature", "value").collect()}
@@ -173,8 +173,8 @@ def fit_categorical(train: DataFrame) -> dict[str, tuple[str, list[str]]]:
     return out
 
 
-def fit_stats(train: DataFrame) -> FittedStats:
-    return FittedStats(numeric=fit_numeric(train), categorical=fit_categorical(train))
+def fit_stats(train: DataFrame, numeric: tuple[str, ...] = NUMERIC) -> FittedStats:
+    return FittedStats(numeric=fit_numeric(train, numeric), categorical=fit_categorical(train))
 
 
 def numeric_table(spark, stats: FittedStats) -> DataFrame:

@@ -178,3 +178,19 @@ def readmission_backfill_by_cutoff(spark: SparkSession, source: str, secret: str
         "as_of", F.coalesce("patients", F.lit(0)).cast("long").alias("patients"), labelled.alias("labelled"), positives.alias("positives"),
         F.when(labelled > 0, positives / labelled).alias("rate"),
     )
+
+
+def latest_observations(spark: SparkSession, source: str, cutoff: str | None = None, secret: str | None = None) -> DataFrame:
+    """The newest value of every observation code per patient, and at how many times it was measured.
+
+    Of rows with equal time the one first in file order counts.  Rows are reduced
+    per patient, code and time before they are reduced per patient and code, so
+    even a patient with a large share of all rows is spread over many tasks.
+    """
+    cohort = _cohort(spark, source, secret)
+    rows = cohort.masked("observations", cohort.cutoff(cutoff)).dropna(subset=["patient_token", "DATE", "VALUE"])
+    times = rows.groupBy("patient_token", "CODE", "DATE").agg(
+        F.min_by(F.struct("VALUE", "UNITS"), F.struct(*feat.ROW_KEY)).alias("result"))
+    newest = times.groupBy("patient_token", "CODE").agg(
+        F.max(F.struct("DATE", "result")).alias("last"), F.count(F.lit(1)).alias("measured_times"))
+    return newest.select("patient_token", "CODE", "last.DATE", "last.result.VALUE", "last.result.UNITS", "measured_times")

@@ -292,6 +292,36 @@ NEXT_ADMISSION = FEATURES + "\nSELECT * FROM nexts"
 READMISSION_EVENTS = FEATURES + "\nSELECT * FROM events"
 READMISSION_LABELS = FEATURES + "\nSELECT * FROM labels"
 BUILD_PATIENT_FEATURES = FEATURES + "\nSELECT * EXCLUDE (_month, _delivery, _feed, _line_no) FROM features"
+DISCHARGE_FEATURES = FEATURES + f""",
+people AS (
+  SELECT * FROM m_patients WHERE patient_token IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY patient_token ORDER BY month, delivery, feed, line_no) = 1
+),
+discharges AS (
+  SELECT patient_token, STOP AS discharged_at, min(month) AS month, max(los_days) AS los_days,
+         CAST(bool_or(readmit) AS INTEGER) AS readmit
+  FROM events GROUP BY patient_token, STOP
+)
+SELECT d.patient_token, d.discharged_at, d.month, d.los_days,
+       round(datediff('day', p.BIRTHDATE, CAST(d.discharged_at AS DATE)) / 365.25, 1) AS age_years,
+       p.GENDER, p.RACE, p.ETHNICITY, p.MARITAL, p.STATE,
+       (SELECT count(*) FROM m_encounters e WHERE e.patient_token = d.patient_token AND e.START <= d.discharged_at) AS encounter_count,
+       (SELECT avg({_days('e.START', 'e.STOP')}) FROM m_encounters e WHERE e.patient_token = d.patient_token
+          AND e.START <= d.discharged_at AND e.STOP <= d.discharged_at) AS avg_enc_duration_days,
+       (SELECT count(*) FROM m_conditions c WHERE c.patient_token = d.patient_token
+          AND c.START <= CAST(d.discharged_at AS DATE)) AS condition_count,
+       d.readmit
+FROM discharges d LEFT JOIN people p ON d.patient_token = p.patient_token"""
+LATEST_OBSERVATIONS = MASKED + """
+SELECT patient_token, CODE, DATE, VALUE, UNITS, measured_times FROM (
+  SELECT *, count(DISTINCT DATE) OVER (PARTITION BY patient_token, CODE) AS measured_times,
+         row_number() OVER (PARTITION BY patient_token, CODE ORDER BY DATE DESC, month, delivery, feed, line_no) AS place
+  FROM m_observations WHERE patient_token IS NOT NULL AND DATE IS NOT NULL AND VALUE IS NOT NULL
+) WHERE place = 1"""
+REIDENTIFICATION_RISK = MASKED + """
+SELECT year(BIRTHDATE) AS birth_year, GENDER, RACE, ETHNICITY, MARITAL, STATE,
+       count(DISTINCT patient_token) AS patients, count(DISTINCT patient_token) < 5 AS at_risk
+FROM m_patients GROUP BY ALL"""
 LABEL_DISTRIBUTION = FEATURES + """
 SELECT readmit_30d, count(*) AS rows, sum(count(*)) OVER () AS total, count(*) / sum(count(*)) OVER () AS share
 FROM features GROUP BY readmit_30d"""
@@ -550,6 +580,9 @@ QUERIES = {
     "readmission_events": READMISSION_EVENTS,
     "readmission_labels": READMISSION_LABELS,
     "build_patient_features": BUILD_PATIENT_FEATURES,
+    "discharge_features": DISCHARGE_FEATURES,
+    "latest_observations": LATEST_OBSERVATIONS,
+    "reidentification_risk": REIDENTIFICATION_RISK,
     "label_distribution": LABEL_DISTRIBUTION,
     "require_two_classes": REQUIRE_TWO_CLASSES,
     "readmission_rate_by_group": READMISSION_RATE_BY_GROUP,

@@ -95,3 +95,21 @@ def test_retrain_by_cutoff_follows_each_snapshot(spark, sf0001, scratch):
         assert result[month]["test_positives"] == quotas[1]
         assert result[month]["n_train"] + result[month]["n_test"] == sum(counts[month].values())
     assert len({r["run_id"] for r in result.values()}) == len(result)
+
+
+def test_compared_settings_share_their_test_rows(spark, sf0001, scratch):
+    choices = (training.TrainingSettings(), training.TrainingSettings(class_weight="none", max_iter=50), training.TrainingSettings(seed=7))
+    rows = model_jobs.compare_training_settings(spark, sf0001, choices, output=scratch).orderBy("setting").collect()
+    assert [(r["setting"], r["seed"], r["class_weight"], r["max_iter"]) for r in rows] == [
+        (1, 42, "balanced", 500), (2, 42, "none", 50), (3, 7, "balanced", 500)]
+    assert len({r["run_id"] for r in rows}) == 3
+    for r in rows:
+        folder = f"{scratch}/setting={r['setting']}"
+        again = metrics.classification_metrics(spark.read.parquet(f"{folder}/test_predictions")).first()
+        assert [r[c] for c in ("n_test", "accuracy", "f1", "roc_auc", "average_precision")] == [
+            again[c] for c in ("rows", "accuracy", "f1", "roc_auc", "average_precision")]
+        saved = spark.read.json(f"{folder}/metadata").first()
+        assert (saved["run_id"], saved["seed"], saved["class_weight"]) == (r["run_id"], r["seed"], r["class_weight"])
+    # The usual settings alone give the same rows, metrics and all.
+    alone = model_jobs.train_readmission_model(spark, sf0001).first()
+    assert [alone[c] for c in ("n_train", "n_test", "roc_auc")] == [rows[0][c] for c in ("n_train", "n_test", "roc_auc")]
