@@ -43,17 +43,17 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def neighbour_graph(points: np.ndarray, k: int = GRAPH_NEIGHBOURS) -> np.ndarray:
     """The ``k`` points with the largest inner product for each point."""
-    k = min(k, len(points) - 1)
-    found = []
-    for low in range(0, len(points), 1024):
-        products = points[low : low + 1024] @ points.T
+    k, points = min(k, len(points) - 1), points.astype(np.float32)
+    found = np.empty((len(points), k), dtype=np.int32)
+    for low in range(0, len(points), 128):
+        products = points[low : low + 128] @ points.T
         products[np.arange(len(products)), np.arange(low, low + len(products))] = -np.inf
-        found.append(np.argpartition(-products, k - 1, axis=1)[:, :k])
-    return np.concatenate(found)
+        found[low : low + 128] = np.argpartition(products, -k, axis=1)[:, -k:]
+    return found
 
 
-def balanced_parts(points: np.ndarray, parts: int, rounds: int = 12) -> np.ndarray:
-    """Cut the neighbour graph into equal parts with few cut edges.
+def balanced_parts(points: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 12) -> np.ndarray:
+    """Cut the neighbour ``graph`` into equal parts with few cut edges.
 
     Halving along main directions gives a start.  Then points move, most gain
     first, to the part that holds most of their neighbours while it has room.
@@ -72,7 +72,7 @@ def balanced_parts(points: np.ndarray, parts: int, rounds: int = 12) -> np.ndarr
         halve(order[cut:], middle, high)
 
     halve(np.arange(len(points)), 0, parts)
-    graph, room = neighbour_graph(points), int(np.ceil(1.1 * len(points) / parts))
+    room = int(np.ceil(1.1 * len(points) / parts))
     linked = np.concatenate([np.repeat(np.arange(len(points)), graph.shape[1]), graph.ravel()])
     other = np.concatenate([graph.ravel(), np.repeat(np.arange(len(points)), graph.shape[1])])
     for _ in range(rounds):
@@ -96,13 +96,15 @@ class PartClassifier:
     probabilities say how much of a query's answer each part holds.
     """
 
-    def __init__(self, points: np.ndarray, part: np.ndarray, parts: int, seed: int = 1):
+    def __init__(self, points: np.ndarray, parts: int, seed: int = 1):
         rng = np.random.default_rng(seed)
         self.values = {"in": rng.normal(0, points.shape[1] ** -0.5, (points.shape[1], HIDDEN)),
                        "shift": np.zeros(HIDDEN), "out": np.zeros((HIDDEN, parts)), "bias": np.zeros(parts)}
         adam = Adam(self.values, 0.005)
         if parts > 1:
-            near = np.column_stack([part, part[neighbour_graph(points)]])
+            graph = neighbour_graph(points)
+            part = balanced_parts(points, graph, parts)
+            near = np.column_stack([part, part[graph]])
             target = np.zeros((len(points), parts))
             np.add.at(target, (np.arange(len(points))[:, None], near), 1 / near.shape[1])
         for _ in range(PASSES if parts > 1 else 0):
@@ -190,8 +192,7 @@ def _nearest_of_width(rows: DataFrame, is_query: Column, k: int, width: int, tot
         F.xxhash64("vec_id"), "vec_id").limit(parts * SAMPLE_PER_PART).toArrow()
     points = directions(_matrix(sample["embedding"], width))
     parts = min(parts, len(points))
-    classifier = rows.sparkSession.sparkContext.broadcast(PartClassifier(
-        points, balanced_parts(points, parts) if parts > 1 else np.zeros(len(points), dtype=np.int64), parts))
+    classifier = rows.sparkSession.sparkContext.broadcast(PartClassifier(points, parts))
 
     def file_rows(batches):
         for batch in batches:
