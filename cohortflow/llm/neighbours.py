@@ -29,6 +29,8 @@ PASSES = 15
 #: A query visits parts until their probabilities reach this sum, and this share of all parts at least.
 PROBE_MASS = 0.95
 PROBE_SHARE = 0.1
+#: Neighbouring parts that one search task holds, so that it returns a query's best rows once for all of them.
+PARTS_TOGETHER = 12
 #: Most index rows, and most queries, that one search task holds.
 BLOCK_ROWS = 20_000
 BLOCK_QUERIES = 20_000
@@ -221,22 +223,35 @@ def _nearest_of_width(rows: DataFrame, is_query: Column, k: int, width: int, tot
     query_schema = T.StructType([*rows.schema.fields, T.StructField("visited", T.ArrayType(T.IntegerType()))])
     queries = rows.where(is_query).dropDuplicates(["vec_id"])
     query_blocks = F.lit(int(-(-total // BLOCK_QUERIES // parts) or 1))
-    blocks = F.create_map(*(F.lit(int(x)) for p in range(parts) for x in (p, max(1, -(-sizes[p] // BLOCK_ROWS)))))
+    cells = [int(sizes[p : p + PARTS_TOGETHER].sum()) for p in range(0, parts, PARTS_TOGETHER)]
+    blocks = F.create_map(*(F.lit(x) for c, held in enumerate(cells) for x in (c, max(1, -(-held // BLOCK_ROWS)))))
+    cell_of = lambda part: F.floor(part / PARTS_TOGETHER).cast("int")
     spread = lambda n: F.sequence(F.lit(0), (n - 1).cast("int"))
-    routed = (queries.mapInArrow(route, query_schema).select("vec_id", "embedding", F.explode("visited").alias("part"))
+    routed = (queries.mapInArrow(route, query_schema)
+              .withColumn("cell", F.explode(F.array_distinct(F.transform("visited", cell_of))))
               .withColumn("query_block", F.pmod(F.xxhash64("vec_id"), query_blocks).cast("int"))
-              .withColumn("block", F.explode(spread(blocks[F.col("part")]))))
-    dealt = (index.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("part")]).cast("int"))
+              .withColumn("block", F.explode(spread(blocks[F.col("cell")]))))
+    dealt = (index.withColumn("cell", cell_of(F.col("part")))
+             .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("cell")]).cast("int"))
              .withColumn("query_block", F.explode(spread(query_blocks))))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if left.num_rows and right.num_rows:
-            found = best_in_block(left["vec_id"].to_numpy().astype(np.int64), _matrix(left["embedding"], width),
-                                  right["vec_id"].to_numpy().astype(np.int64), _matrix(right["embedding"], width), k)
-        return pa.table(dict(zip(schema.names, found)))
-
-    keys = ["part", "block", "query_block"]
+            part, ids, points = left["part"].to_numpy(), left["vec_id"].to_numpy(), _matrix(left["embedding"], width)
+            query_ids, queries = right["vec_id"].to_numpy(), _matrix(right["embedding"], width)
+            visited = right["visited"].combine_chunks()
+            visitor, target = visited.value_parent_indices().to_numpy(), visited.flatten().to_numpy()
+            for p in np.unique(part):
+                own, asking = part == p, visitor[target == p]
+                found.append(best_in_block(ids[own], points[own], query_ids[asking], queries[asking], k))
+        query, near, score = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((near, -score, query))
+        query = query[order]
+        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        return pa.table(dict(zip(schema.names, (np.concatenate([f[0] for f in found])[best], near[best], score[best]))))
+
+    keys = ["cell", "block", "query_block"]
     best = dealt.groupBy(*keys).cogroup(routed.groupBy(*keys)).applyInArrow(search, schema)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select(
