@@ -193,7 +193,8 @@ def quarantine_view(spark: SparkSession, output: str) -> DataFrame:
 
 
 def daily_view(spark: SparkSession, output: str) -> DataFrame:
-    return _read(spark, f"{output}/daily", DAILY_SCHEMA)
+    return _read(spark, f"{output}/daily", DAILY_SCHEMA).select(
+        "day", "requests", "scored", "rejected", "positives", "mean_probability")
 
 
 def score_request_stream(
