@@ -17,6 +17,8 @@ from cohortflow.sources.tables import CLINICAL_TABLES
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of approx_count_distinct: 0.5% keeps the 2% bound.
 DISTINCT_RSD = 0.005
+# An optional sign, digits, and optionally a point with more digits, up to the very end.
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def encounter_class_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -112,3 +114,18 @@ __all__ = [
     "distinct_patients_approx", "encounter_class_audit", "monthly_encounter_volume",
     "readmission_rate_by_group", "stay_length_quantiles", "unparseable_dates",
 ]
+
+
+def observation_numeric_summary(spark: SparkSession, source: str, cutoff: str | None = None, secret: str | None = None) -> DataFrame:
+    """Numeric results of each observation code per delivery month: counts, mean and approximate quantiles.
+
+    Only plain decimal numbers count as numeric, whatever type the row states.
+    """
+    cohort = Cohort(spark, source, secret=secret)
+    cohort.resolved_secret()
+    value = F.when(F.col("VALUE").rlike(DECIMAL_TEXT), F.col("VALUE").try_cast("double"))
+    found = cohort.masked("observations", cohort.cutoff(cutoff)).groupBy("CODE", "month").agg(
+        F.count(F.lit(1)).alias("observations"), F.count(value).alias("numeric_values"), F.avg(value).alias("mean"),
+        F.percentile_approx(value, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("q"))
+    return found.select("CODE", "month", "observations", "numeric_values", "mean",
+                        *(F.col("q")[i].alias(n) for i, n in enumerate(("p05", "p50", "p95"))))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import settings
+from cohortflow.operators import drift, stays
 from cohortflow.operators import features as feat
-from cohortflow.operators import stays
 from cohortflow.plans.cohort import Cohort, features_from_masked
 from cohortflow.plans.privacy_jobs import read_masked, write_masked
 from cohortflow.sources.snapshot import landed_month_list
@@ -180,6 +180,22 @@ def readmission_backfill_by_cutoff(spark: SparkSession, source: str, secret: str
     )
 
 
+def feature_drift_by_cutoff(spark: SparkSession, source: str, secret: str | None = None, today=None) -> DataFrame:
+    """Medians, means, scales and level shares of the model inputs for every landed month as cutoff."""
+    cohort = _cohort(spark, source, secret, today)
+    names = ("patients", "encounters", "conditions")
+    last = cohort.cutoff(names=names)
+    periods = drift.feature_periods(*(cohort.masked(n, last) for n in names), cohort.resolved_today())
+    changes = drift.value_changes(periods).checkpoint(eager=True)
+    return drift.feature_drift(changes, landed_month_list(cohort.landed_tables(names)))
+
+
+def readmission_gap_histogram(spark: SparkSession, source: str, cutoff: str | None = None, secret: str | None = None) -> DataFrame:
+    """Stays per delivery month and whole days to the next admission, to check the readmission window."""
+    return readmission_events(spark, source, cutoff, secret).groupBy(
+        "month", F.floor("gap_days").cast("int").alias("gap_day"), "readmit").agg(F.count(F.lit(1)).alias("stays"))
+
+
 def latest_observations(spark: SparkSession, source: str, cutoff: str | None = None, secret: str | None = None) -> DataFrame:
     """The newest value of every observation code per patient, and at how many times it was measured.
 
