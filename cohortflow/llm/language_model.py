@@ -2,11 +2,16 @@
 
 The two words before a token predict a vector.  Its products with the class
 vectors give the probability of the token's class, and its products with the
-output vectors of that class give the token's share of it.  Each task fits the
-vectors over all of its training text, and the tasks' results are averaged.
+output vectors of that class give the token's share of it.  Training is
+noise-contrastive: the vectors learn to tell each token from words drawn by
+frequency, so no step adds up all words.  Scores are normalised exactly.  Each
+task fits the vectors over all of its training text, and the tasks' results are
+averaged.
+
 Every frequent word has vectors of its own, and more words are frequent in a
 larger corpus.  All others share one output, within which a word's share is its
-share of their counts.
+share of their counts.  Words that training never saw have the share of those
+seen once, times the probability of their spelling.
 """
 
 from __future__ import annotations
@@ -32,9 +37,13 @@ CLASS_GROWTH = 2.5
 TOKENS_PER_WORD = 100
 DIMENSIONS = 32
 BATCH = 16_384
-RATE = 0.15
+RATE = 0.3
+#: Noise samples that each token is told from, drawn once for all tokens of a batch that share a class.
+NOISE = 50
 #: Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 300_000
+#: Rows of byte counts that the spelling of words is learnt in.
+CONTEXTS = 1 << 14
 #: Stands for the end of a text among the words, which never hold white space.
 END = b"\n"
 
@@ -75,19 +84,25 @@ class LogBilinear:
         ends = 1 + (CLASS_GROWTH * np.arange(int((n / CLASS_GROWTH) ** 0.5) + 2) ** 2).astype(np.int64)
         self.edges = np.unique(np.concatenate([[0], np.minimum(ends, n)]))
         share = (word_counts + 0.5) / (word_counts + 0.5).sum()
+        group_share = np.add.reduceat(share, self.edges[:-1])
+        out_share = share / np.repeat(group_share, np.diff(self.edges))
+        #: Running totals of how often noise brings each word within its class, and each class.
+        self.out_upto, self.group_upto = np.cumsum(out_share), np.cumsum(group_share)
         self.near = rng.normal(0, 0.3, (n + 1, DIMENSIONS)).astype(np.float32)
         self.far = rng.normal(0, 0.3, (n + 1, DIMENSIONS)).astype(np.float32)
         self.out = np.zeros((n, DIMENSIONS), dtype=np.float32)
-        self.bias = np.log(share).astype(np.float32)
+        self.out_bias = np.log(out_share).astype(np.float32)
         self.group = np.zeros((len(self.edges) - 1, DIMENSIONS), dtype=np.float32)
-        self.group_bias = np.log(np.add.reduceat(share, self.edges[:-1])).astype(np.float32)
+        self.group_bias = np.log(group_share).astype(np.float32)
+        #: Logarithm of how many of the noise samples each is expected to be.
+        self.out_level, self.group_level = (b + np.float32(np.log(NOISE)) for b in (self.out_bias, self.group_bias))
 
     def _block(self, k: int) -> list[np.ndarray]:
         """Views of all values of the words of class ``k``, or after the last class, of what all tokens share."""
         if k == len(self.group):
             return [self.near[-1], self.far[-1], self.group, self.group_bias]
         words = slice(self.edges[k], self.edges[k + 1])
-        return [self.near[words], self.far[words], self.out[words], self.bias[words]]
+        return [self.near[words], self.far[words], self.out[words], self.out_bias[words]]
 
     def block(self, k: int) -> np.ndarray:
         return np.concatenate([part.ravel() for part in self._block(k)])
@@ -121,25 +136,43 @@ class LogBilinear:
         state[name][rows] = past
         values[rows] -= RATE * gradient / np.sqrt(past)
 
-    def fit(self, tokens: np.ndarray, near: np.ndarray, far: np.ndarray, state: dict) -> None:
-        """One pass of gradient steps on the log loss."""
+    def fit(self, tokens: np.ndarray, near: np.ndarray, far: np.ndarray, state: dict, rng: np.random.Generator) -> None:
+        """One pass of noise-contrastive gradient steps, for classes and for the words of each class."""
         for low in range(0, len(tokens), BATCH):
             order = low + np.argsort(tokens[low : low + BATCH])
             w, a, b = tokens[order], near[order], far[order]
             predicted = self.near[a] + self.far[b]
             group, several = self._classes(w)
-            error = _error(self.group, self.group_bias, predicted, group)
-            back = error.T @ self.group
-            self._step(state, "group", slice(None), error @ predicted)
-            self._step(state, "group_bias", slice(None), error.sum(axis=1))
+            back = self._contrast(state, "group", slice(0, len(self.group)), predicted, group, rng)
             for own, words in several:
-                error = _error(self.out[words], self.bias[words], predicted[own], w[own] - words.start)
-                back[own] += error.T @ self.out[words]
-                self._step(state, "out", words, error @ predicted[own])
-                self._step(state, "bias", words, error.sum(axis=1))
+                back[own] += self._contrast(state, "out", words, predicted[own], w[own] - words.start, rng)
             self._step(state, "near", *_summed(a, back))
             self._step(state, "far", *_summed(b, back))
 
+    def _contrast(self, state: dict, name: str, rows: slice, predicted: np.ndarray, chosen: np.ndarray,
+                  rng: np.random.Generator) -> np.ndarray:
+        """Step on the vectors of ``rows``, told from noise among them; returns the gradient of the predictions.
+
+        ``chosen`` is ascending.
+        """
+        upto = getattr(self, f"{name}_upto")[rows]
+        times = np.bincount(np.searchsorted(upto, upto[-1] - rng.random(NOISE)), minlength=len(upto))
+        noise = np.flatnonzero(times)
+        vectors, surplus = getattr(self, name)[rows], getattr(self, f"{name}_bias")[rows] - getattr(self, f"{name}_level")[rows]
+        own, other = vectors[chosen], vectors[noise]
+        error, noise_error = contrast_errors(own, surplus[chosen], other, surplus[noise], times[noise], predicted)
+        back = noise_error.T @ other
+        own *= error[:, None]
+        back += own
+        gradient, bias = np.zeros_like(vectors), np.zeros_like(surplus)
+        gradient[noise], bias[noise] = noise_error @ predicted, noise_error.sum(axis=1)
+        first = _starts(chosen)
+        gradient[chosen[first]] += np.add.reduceat(predicted * error[:, None], first, axis=0)
+        bias[chosen[first]] += np.add.reduceat(error, first)
+        self._step(state, name, rows, gradient)
+        self._step(state, f"{name}_bias", rows, bias)
+        return back
+
     def log_probabilities(self, tokens: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
         """Natural log-probabilities, normalised over all classes and over the words of each class."""
         found = np.empty(len(tokens))
@@ -149,40 +182,55 @@ class LogBilinear:
             group, several = self._classes(w)
             value = _log_share(self.group, self.group_bias, predicted, group)
             for own, words in several:
-                value[own] += _log_share(self.out[words], self.bias[words], predicted[own], w[own] - words.start)
+                value[own] += _log_share(self.out[words], self.out_bias[words], predicted[own], w[own] - words.start)
             found[order] = value
         return found
 
 
-def _scores(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    """Score of each vector (rows) for each prediction (columns), at most zero."""
-    scores = vectors @ predicted.T
-    scores += bias[:, None]
-    scores -= scores.max(axis=0)
-    return scores
+def contrast_errors(
+    own: np.ndarray, own_surplus: np.ndarray, noise: np.ndarray, noise_surplus: np.ndarray, times: np.ndarray, predicted: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Derivatives of the noise-contrastive loss by the score of each token's own vector, and of each noise vector (rows).
+
+    A vector passes for a real token with the logistic function of its score
+    less the logarithm of how often noise brings it.  A ``surplus`` is the bias
+    less that logarithm; ``times`` says how often each noise vector was drawn.
+    """
+    real = np.einsum("ij,ij->i", own, predicted)
+    real += own_surplus
+    false = noise @ predicted.T
+    false += noise_surplus[:, None]
+    np.negative(false, out=false)
+    return -_logistic(real), _logistic(false) * times.astype(np.float32)[:, None]
 
 
-def _error(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Softmax over the vectors, less one at the chosen one."""
-    error = _scores(vectors, bias, predicted)
-    np.exp(error, out=error)
-    error /= error.sum(axis=0)
-    error[chosen, np.arange(len(chosen))] -= 1
-    return error
+def _logistic(negated: np.ndarray) -> np.ndarray:
+    """Logistic function of the negated values, in their place."""
+    np.minimum(negated, 60, out=negated)
+    np.exp(negated, out=negated)
+    negated += 1
+    return np.reciprocal(negated, out=negated)
 
 
 def _log_share(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Logarithm of the chosen vector's softmax for each prediction."""
-    scores = _scores(vectors, bias, predicted)
+    scores = vectors @ predicted.T
+    scores += bias[:, None]
+    scores -= scores.max(axis=0)
     own = scores[chosen, np.arange(len(chosen))]
     return own - np.log(np.exp(scores, out=scores).sum(axis=0))
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
 def _summed(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct indexes and the sum of the rows for each."""
     order = np.argsort(index)
     ordered = index[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    first = _starts(ordered)
     return ordered[first], np.add.reduceat(rows[order], first, axis=0)
 
 
@@ -204,6 +252,57 @@ class Vocabulary(dict):
         return words, np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
 
 
+class Spelling:
+    """Probability of the bytes of a word, each given up to three bytes before it.
+
+    Contexts share ``CONTEXTS`` rows of counts by a hash, so the table has a fixed
+    size.  Longer contexts are mixed with shorter ones by how many different bytes
+    followed them.
+    """
+
+    def __init__(self, cells: np.ndarray, counts: np.ndarray):
+        self.counts = np.zeros(CONTEXTS * 256, dtype=np.float32)
+        self.counts[cells] = counts
+        table = self.counts.reshape(CONTEXTS, 256)
+        self.total, self.kinds = table.sum(axis=1), np.maximum((table > 0).sum(axis=1), 1)
+
+    @staticmethod
+    def cells(words: list[bytes]) -> list[np.ndarray]:
+        """Cell of every byte of the words and of each word's end, for contexts of one, two and three bytes."""
+        data = np.frombuffer(3 * END + b"".join(w + 3 * END for w in words), dtype=np.uint8).astype(np.int64)
+        at = 3 + np.flatnonzero((data[3:] != END[0]) | (data[2:-1] != END[0]))
+        context, found = np.zeros(len(at), dtype=np.int64), []
+        for back in (1, 2, 3):
+            context += (data[at - back] + 1) << (9 * (back - 1))
+            found.append((context * 0x9E3779B1 >> 12) % CONTEXTS * 256 + data[at])
+        return found
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        if not words:
+            return np.empty(0)
+        share = 1 / 256
+        for cell in self.cells(words):
+            row = cell >> 8
+            share = (self.counts[cell] + self.kinds[row] * share) / (self.total[row] + self.kinds[row])
+        return np.add.reduceat(np.log10(share), np.cumsum([0, *(len(w) + 1 for w in words[:-1])]))
+
+
+def fit_spelling(words: DataFrame) -> Spelling:
+    """Learn from every ``word`` of a table, each counted once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(CONTEXTS * 256, dtype=np.int32)
+        for batch in batches:
+            for cells in Spelling.cells(batch.column(0).to_pylist()):
+                np.add.at(found, cells, 1)
+        cells = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(found[cells], pa.int64())], names=["cell", "n"])
+
+    # At most one row per cell of the table, whatever the number of words.
+    rows = words.select("word").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return Spelling(rows["cell"].to_numpy(), rows["n"].to_numpy())
+
+
 def fit_model(docs: DataFrame, vocabulary: Vocabulary, word_counts: np.ndarray) -> LogBilinear:
     """Fit on all texts of ``docs``: each task makes one pass over its own.
 
@@ -223,7 +322,7 @@ def fit_model(docs: DataFrame, vocabulary: Vocabulary, word_counts: np.ndarray)
             numbers = [words.numbers(t)[1] for t in texts]
             tokens, near, far = own.contexts([np.where(n < modelled, n, 0) for n in numbers])
             order = rng.permutation(len(tokens))
-            own.fit(tokens[order], near[order], far[order], state)
+            own.fit(tokens[order], near[order], far[order], state, rng)
             seen += np.bincount(tokens, minlength=modelled)
         for block, weight in enumerate([*np.add.reduceat(seen, own.edges[:-1]).tolist(), int(seen.sum())]):
             if weight:
@@ -255,8 +354,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ends with an end token; a null text counts as empty.  Returns per row
     ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (add-one unigrams) and ``score`` (the
-    model).  All unseen words are one further outcome in both.  Repeated rows
-    are scored each; other columns are ignored.
+    model).  For the base, all unseen words are one further outcome; the model
+    tells them apart by their spelling.  Repeated rows are scored each; other
+    columns are ignored.
     """
     spark = docs.sparkSession
     counts = stored(count_words(docs.where(training)))
@@ -269,12 +369,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     tail = total - int(own.sum()) + max(1, once)
     word_counts = np.concatenate([[tail], own[1:]]).astype(np.float64)
     model = fit_model(docs.where(training), vocabulary, word_counts)
-    shared = spark.sparkContext.broadcast((vocabulary, model))
+    shared = spark.sparkContext.broadcast((vocabulary, model, fit_spelling(counts)))
     outputs, divisor = len(word_counts), float(total + types + 1)
     unseen_share, base_unseen = np.log10(max(1, once) / tail), -np.log10(divisor)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, bilinear = shared.value
+        words, bilinear, spelling = shared.value
         base = np.log10((words.counts + 1) / divisor)
         within = np.log10(np.maximum(words.counts, 1) / tail)
         within[:outputs] = 0
@@ -286,23 +386,26 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             starts = np.concatenate([[0], np.cumsum([len(n) for _, n in found])[:-1]])
             numbers = np.concatenate([n for _, n in found])
             context = bilinear.log_probabilities(tokens, near, far) / np.log(10)
-            rare = [[w for w, k in zip(ws, n.tolist()) if not k] for ws, n in found]
+            rare = [w for ws, n in found for w, k in zip(ws, n.tolist()) if not k]
+            ends = np.cumsum([0, *(np.count_nonzero(n == 0) for _, n in found)])
+            spelt = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(spelling.log10(rare))], names=["word", "spelling"])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(range(row, row + len(texts)), pa.int64()),
                  pa.array([len(n) for _, n in found], pa.int64()),
                  pa.array(np.add.reduceat((numbers > 0).astype(np.int64), starts)),
                  pa.array(np.add.reduceat(base[numbers], starts)),
-                 pa.array(np.add.reduceat(context + within[numbers], starts)), pa.array(rare, pa.list_(pa.binary()))],
+                 pa.array(np.add.reduceat(context + within[numbers], starts)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelt)],
                 names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
             row += len(texts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, row long, n_tokens long, n_known long, base_score double, score double, rare array<binary>"))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+        score, f"doc_id {kind}, row long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, spelling: double>>"))
+    rare = scored.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row").agg(
         F.count("count").alias("known"),
         F.sum(F.coalesce(F.log10((F.col("count") + 1) / divisor), F.lit(float(base_unseen)))).alias("base"),
-        F.sum(F.coalesce(F.log10(F.col("count") / float(tail)), F.lit(float(unseen_share)))).alias("within"))
+        F.sum(F.coalesce(F.log10(F.col("count") / float(tail)), F.col("spelling") + float(unseen_share))).alias("within"))
     plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known"), F.lit(int(total)).cast("long").alias("train_tokens"),
