@@ -8,7 +8,6 @@ fewest phrases explains the text best.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,7 +29,6 @@ LANE = 1024
 #: Lanes stepped through together.
 LANES_AT_ONCE = 2048
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def labelled_excerpts(docs: DataFrame, training: Column) -> dict[str, str]:
@@ -91,7 +89,7 @@ class PhraseModel:
 
     def __init__(self, sample: dict[str, str]):
         self.languages = sorted(sample)
-        letters = Counter(c for text in sample.values() for c in text.lower() if _LETTER.match(c))
+        letters = Counter(c for text in sample.values() for c in text.lower() if c.isalpha())
         self.alphabet = "".join(c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0])))
         #: Symbols that follow the first one of a letter without its own symbol.
         self.digits = next(n for n in range(9) if LETTERS**n > len(self.alphabet) - LETTERS)
@@ -169,7 +167,7 @@ class PhraseModel:
         best = counts.argmin(axis=1)
         share = np.exp(-(counts - counts.min(axis=1, keepdims=True)))
         score = 1 / share.sum(axis=1)
-        known = np.array([bool(_LETTER.search(t)) for t in texts], dtype=bool)
+        known = np.array([any(map(str.isalpha, t)) for t in texts], dtype=bool)
         return ([self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)],
                 np.where(known, score, 0.0))
 

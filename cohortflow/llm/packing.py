@@ -43,10 +43,10 @@ class WordIds(dict):
         self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        """Letters with one mark behind them are two parts.  Plain letters in
+        """ASCII letters with one mark behind them are two parts.  Plain letters in
         lower case need no normalising, so the merges run on them directly."""
         stem, mark = word[:-1], word[-1]
-        if mark in ".,!" and stem.isalpha():
+        if mark in ".,!" and word.isascii() and stem.isalpha():
             found = self[stem] + self[mark]
         elif word.isascii() and word.isalpha():
             lower = word.lower()

@@ -99,6 +99,13 @@ def test_similarity_matches_brute_force(spark, region_rows):
     assert found == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_marks_behind_rare_letters_keep_the_ids_of_the_tokenizer():
+    words = packing.WordIds(open(VOCABULARY, encoding="utf-8").read())
+    for text in ("İ. İ, İ!", "ſo. É! ok, Ok.", "ﬁ, ǅ. ß!"):
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), dtype="<u4").tolist() == ids
+
+
 def test_packing_is_an_exact_cut_without_gaps(docs):
     rows = packing.pack_documents(docs, VOCABULARY, capacity=64).collect()
     tokenizer = packing.WordIds(open(VOCABULARY, encoding="utf-8").read()).tokenizer
@@ -162,10 +169,10 @@ def test_language_model_learns_the_context_of_every_frequent_word(spark):
 
 def test_languages_without_letters_are_undetermined(spark):
     sample = {"aa": "kata mira sola " * 40, "bb": "zub wex quv yoz " * 40}
-    texts = [(1, "mira kata sola kata"), (2, "quv zub yoz wex"), (3, None), (4, "12 !?"), (5, "")]
+    texts = [(1, "mira kata sola kata"), (2, "quv zub yoz wex"), (3, None), (4, "12 !?"), (5, ""), (6, "½ ² 12")]
     table = spark.createDataFrame(texts, "doc_id long, text string")
     found = language.identify_languages(table, language.PhraseModel(sample)).collect()
-    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und"}
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und", 6: "und"}
 
 
 @pytest.mark.parametrize("name", ["quality", "toxic"])
