@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-# Date-time with a literal Z (UTC); seconds may carry a fraction.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+# Date-time in UTC, written Z or +00:00; seconds may carry a fraction.
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$"
 
 _DATE_FORMAT = "yyyy-MM-dd"
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 MICROS_PER_DAY = 86_400_000_000.0
 
@@ -26,7 +26,7 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def parse_iso_timestamp(text: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS[.f]Z`` naming a real UTC instant, else null."""
+    """``YYYY-MM-DDTHH:MM:SS[.f]``, then ``Z`` or ``+00:00``, naming a real UTC instant, else null."""
     return F.when(
         text.rlike(TIMESTAMP_PATTERN),
         F.try_to_timestamp(text, F.lit(_TIMESTAMP_FORMAT)),

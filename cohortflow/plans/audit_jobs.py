@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow import settings
 from cohortflow.functions.dates import days_between, parse_iso_date, parse_iso_timestamp
-from cohortflow.operators import stays
+from cohortflow.operators import conflicts, stays
 from cohortflow.operators.features import CATEGORICAL
 from cohortflow.plans.cohort import Cohort
 from cohortflow.sources.tables import CLINICAL_TABLES
@@ -129,3 +130,17 @@ def observation_numeric_summary(spark: SparkSession, source: str, cutoff: str |
         F.percentile_approx(value, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("q"))
     return found.select("CODE", "month", "observations", "numeric_values", "mean",
                         *(F.col("q")[i].alias(n) for i, n in enumerate(("p05", "p50", "p95"))))
+
+
+def record_conflicts(spark: SparkSession, source: str, cutoff: str | None = None, output: str | None = None) -> DataFrame:
+    """Landed rows that contradict others, set aside for the delivering site.
+
+    They are written by month to ``output``, replacing what an earlier run found
+    there, and read back.  The landed tables stay as they are.
+    """
+    cohort = Cohort(spark, source)
+    cutoff = cohort.cutoff(cutoff)
+    output = output or settings.new_run_folder(spark, "conflicts")
+    found = conflicts.record_conflicts({name: cohort.typed_snapshot(name, cutoff) for name in CLINICAL_TABLES})
+    found.write.mode("overwrite").partitionBy("month").parquet(output)
+    return spark.read.schema(found.schema).parquet(output).select(*found.columns)

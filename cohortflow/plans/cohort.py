@@ -58,11 +58,15 @@ class Cohort:
 
     # --- snapshots ------------------------------------------------------
     def cutoff(self, cutoff: str | None = None, names=tuple(CLINICAL_TABLES)) -> str:
+        # Landing keeps a row of every valid month, so their names are all it takes.
         key = ("cutoff", cutoff, tuple(names))
-        return self._memo(key, lambda: snapshot.resolve_cutoff(self.landed_tables(names), cutoff))
+        return self._memo(key, lambda: snapshot.resolve_cutoff(
+            {n: landing.valid_month_rows(self.raw(n)) for n in names}, cutoff))
 
     def snapshot(self, name: str, cutoff: str) -> DataFrame:
-        return snapshot.select_as_of(self.landed(name), cutoff)
+        """Landed rows of the months up to ``cutoff``; later months are not read at all."""
+        return self._memo(("snapshot", name, cutoff), lambda: landing.landed_rows(
+            snapshot.select_as_of(self.raw(name), cutoff), spec_for(name)))
 
     def typed_snapshot(self, name: str, cutoff: str) -> DataFrame:
         return typed(self.snapshot(name, cutoff), spec_for(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import settings
-from cohortflow.operators import drift, stays
+from cohortflow.operators import comorbidity, drift, episodes, stays
 from cohortflow.operators import features as feat
 from cohortflow.plans.cohort import Cohort, features_from_masked
 from cohortflow.plans.privacy_jobs import read_masked, write_masked
@@ -210,3 +210,16 @@ def latest_observations(spark: SparkSession, source: str, cutoff: str | None = N
     newest = times.groupBy("patient_token", "CODE").agg(
         F.max(F.struct("DATE", "result")).alias("last"), F.count(F.lit(1)).alias("measured_times"))
     return newest.select("patient_token", "CODE", "last.DATE", "last.result.VALUE", "last.result.UNITS", "measured_times")
+
+
+def hospital_episodes(spark: SparkSession, source: str, cutoff: str | None = None, secret: str | None = None) -> DataFrame:
+    """Whole hospital episodes: stays that overlap or follow each other closely, joined."""
+    cohort = _cohort(spark, source, secret)
+    return episodes.hospital_episodes(cohort.masked("encounters", cohort.cutoff(cutoff)))
+
+
+def comorbidity_readmission(spark: SparkSession, source: str, cutoff: str | None = None, secret: str | None = None) -> DataFrame:
+    """Readmission rate of patients with each condition and each pair of conditions."""
+    cohort = _cohort(spark, source, secret)
+    cutoff = cohort.cutoff(cutoff)
+    return comorbidity.comorbidity_readmission(cohort.masked("conditions", cutoff), cohort.labels(cutoff))

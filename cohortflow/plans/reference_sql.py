@@ -21,7 +21,7 @@ from cohortflow.functions.hashing import DATE_SHIFT_PREFIX, _pads
 
 VALID = "regexp_full_match(month, '[0-9]{4}(0[1-9]|1[0-2])')"
 DATE_RE = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
-TS_RE = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?Z'"
+TS_RE = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|\\+00:00)'"
 
 
 def _date(col: str) -> str:
@@ -31,7 +31,7 @@ def _date(col: str) -> str:
 def _ts(col: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({col}, {TS_RE}) THEN "
-        f"try_strptime(replace({col}, 'Z', ''), ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) END"
+        f"try_strptime(regexp_replace({col}, '(Z|\\+00:00)$', ''), ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) END"
     )
 
 
@@ -322,6 +322,66 @@ REIDENTIFICATION_RISK = MASKED + """
 SELECT year(BIRTHDATE) AS birth_year, GENDER, RACE, ETHNICITY, MARITAL, STATE,
        count(DISTINCT patient_token) AS patients, count(DISTINCT patient_token) < 5 AS at_risk
 FROM m_patients GROUP BY ALL"""
+
+HOSPITAL_EPISODES = MASKED + f""",
+known AS (
+  SELECT DISTINCT patient_token, START, STOP FROM m_encounters
+  WHERE lower(ENCOUNTERCLASS) = 'inpatient' AND patient_token IS NOT NULL AND STOP >= START
+),
+marked AS (
+  SELECT *, coalesce(START >= max(STOP) OVER (
+    PARTITION BY patient_token ORDER BY START, STOP ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) + INTERVAL 2 DAY, true) AS opens FROM known
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY patient_token ORDER BY START, STOP ROWS UNBOUNDED PRECEDING) AS episode
+  FROM marked
+),
+episodes AS (
+  SELECT patient_token, min(START) AS admitted_at, max(STOP) AS discharged_at, count(*) AS stays
+  FROM numbered GROUP BY patient_token, episode HAVING {_days('min(START)', 'max(STOP)')} >= 2
+),
+followed AS (SELECT *, lead(admitted_at) OVER (PARTITION BY patient_token ORDER BY admitted_at) AS next_admitted_at FROM episodes)
+SELECT *, coalesce({_days('discharged_at', 'next_admitted_at')} <= 30, false) AS readmit FROM followed"""
+
+COMORBIDITY_READMISSION = FEATURES + """,
+has AS (SELECT DISTINCT c.patient_token, c.CODE, l.readmit_30d FROM m_conditions c JOIN labels l ON c.patient_token = l.patient_token),
+pairs AS (
+  SELECT a.CODE AS code_a, b.CODE AS code_b, count(*) AS patients, sum(a.readmit_30d)::BIGINT AS readmitted
+  FROM has a JOIN has b ON a.patient_token = b.patient_token AND a.CODE <= b.CODE GROUP BY a.CODE, b.CODE
+)
+SELECT *, readmitted / patients AS rate, readmitted / patients / nullif((SELECT avg(readmit_30d) FROM labels), 0) AS lift FROM pairs"""
+
+
+def _conflicts(table: str, start: str, day: str, stop: bool = True, linked: bool = True) -> str:
+    problems = {
+        "before_birth": f"{day} < l.BIRTHDATE",
+        "after_death": f"{day} > l.DEATHDATE",
+    }
+    if stop:
+        problems["stop_before_start"] = f"r.STOP < r.{start}"
+    if linked:
+        exists = "EXISTS (SELECT 1 FROM t_encounters e WHERE e.Id = r.ENCOUNTER"
+        problems["unknown_encounter"] = f"NOT {exists})"
+        problems["other_patient"] = f"{exists}) AND NOT {exists} AND e.PATIENT = r.PATIENT)"
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, r.month, r.delivery, r.feed, r.line_no, '{name}' AS problem "
+        f"FROM t_{table} r LEFT JOIN life l ON l.Id = r.PATIENT WHERE {wrong}"
+        for name, wrong in problems.items()
+    )
+
+
+RECORD_CONFLICTS = TYPED + """,
+life AS (
+  SELECT * FROM t_patients WHERE Id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Id ORDER BY month, delivery, feed, line_no) = 1
+)
+""" + "\nUNION ALL\n".join([
+    _conflicts("encounters", "START", "CAST(r.START AS DATE)", linked=False),
+    _conflicts("conditions", "START", "r.START"),
+    _conflicts("observations", "DATE", "CAST(r.DATE AS DATE)", stop=False),
+])
+
 LABEL_DISTRIBUTION = FEATURES + """
 SELECT readmit_30d, count(*) AS rows, sum(count(*)) OVER () AS total, count(*) / sum(count(*)) OVER () AS share
 FROM features GROUP BY readmit_30d"""
@@ -491,6 +551,45 @@ FROM cells c LEFT JOIN (SELECT readmit_30d, CAST(probability >= threshold AS INT
   ON s.readmit_30d = c.actual AND s.pred = c.predicted
 GROUP BY c.actual, c.predicted"""
 
+RISK_BANDS = SCORED_FEATURES + """,
+placed AS (
+  SELECT probability, readmit_30d, 1 + floor(10 * (rank() OVER (ORDER BY probability DESC) - 1) / count(*) OVER ()) AS band
+  FROM scored WHERE probability IS NOT NULL
+),
+bands AS (
+  SELECT CAST(band AS INTEGER) AS band, count(*) AS rows, min(probability) AS min_probability, avg(probability) AS mean_probability,
+         count(*) FILTER (WHERE readmit_30d = 1) AS positives
+  FROM placed GROUP BY band
+)
+SELECT *, positives / rows AS rate,
+       sum(positives) OVER (ORDER BY band) / nullif((SELECT sum(positives) FROM bands), 0) AS captured
+FROM bands"""
+
+_REQUEST_FEATURES = SCORE_REQUESTS.rsplit("\nSELECT request_id, patient_token, probability", 1)[0] + """,
+asked AS (
+""" + "\n  UNION ALL\n".join(
+    [f"  SELECT request_id, received_at, '{c}' AS feature, CAST({c} AS DOUBLE) AS x, CAST(NULL AS VARCHAR) AS value FROM src" for c in _NUMERIC]
+    + [f"  SELECT request_id, received_at, '{c}', NULL, {c} FROM src" for c in _CATEGORICAL]
+) + """
+)"""
+SCORE_EXPLANATIONS = _REQUEST_FEATURES + """,
+parts AS (
+  SELECT a.request_id, a.feature, a.value,
+         CASE WHEN a.value IS NULL THEN n.weight * ((a.x - n.center) / nullif(n.scale, 0)) ELSE coalesce(l.weight, 0) END AS contribution
+  FROM asked a
+  LEFT JOIN terms n ON n.term = 'numeric' AND n.feature = a.feature
+  LEFT JOIN terms l ON l.term = 'category' AND l.feature = a.feature AND l.level = a.value
+)
+SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY contribution DESC NULLS LAST, feature) AS rank FROM parts"""
+SERVING_SKEW_BY_MONTH = _REQUEST_FEATURES + """
+SELECT strftime(a.received_at AT TIME ZONE 'UTC', '%Y%m') AS month, a.feature, count(*) AS requests, avg(a.x) AS mean,
+       (avg(a.x) - any_value(n.center)) / nullif(any_value(n.scale), 0) AS shift,
+       CASE WHEN count(a.value) > 0 THEN avg(CAST(l.level IS NULL AS INTEGER)) END AS unseen_share
+FROM asked a
+LEFT JOIN terms n ON n.term = 'numeric' AND n.feature = a.feature
+LEFT JOIN terms l ON l.term = 'category' AND l.feature = a.feature AND l.level = a.value
+GROUP BY ALL"""
+
 CLASSIFICATION_METRICS = SCORED_FEATURES + """,
 by_score AS (
   SELECT probability AS s, count(*) FILTER (WHERE readmit_30d = 1) AS pos, count(*) FILTER (WHERE readmit_30d <> 1) AS neg
@@ -600,6 +699,12 @@ QUERIES = {
     "encounter_class_audit": ENCOUNTER_CLASS_AUDIT,
     "monthly_encounter_volume": MONTHLY_ENCOUNTER_VOLUME,
     "unparseable_dates": UNPARSEABLE_DATES,
+    "hospital_episodes": HOSPITAL_EPISODES,
+    "comorbidity_readmission": COMORBIDITY_READMISSION,
+    "record_conflicts": RECORD_CONFLICTS,
+    "risk_bands": RISK_BANDS,
+    "score_explanations": SCORE_EXPLANATIONS,
+    "serving_skew_by_month": SERVING_SKEW_BY_MONTH,
 }
 
 # Queries whose reference SQL fixes a cutoff other than the latest month.

@@ -95,6 +95,8 @@ def test_retrain_by_cutoff_follows_each_snapshot(spark, sf0001, scratch):
         assert result[month]["test_positives"] == quotas[1]
         assert result[month]["n_train"] + result[month]["n_test"] == sum(counts[month].values())
     assert len({r["run_id"] for r in result.values()}) == len(result)
+    skipped = {r["as_of"]: (r["negatives"], r["positives"]) for r in spark.read.parquet(f"{scratch}/runs/skipped").collect()}
+    assert skipped == {m: (c.get(0, 0), c.get(1, 0)) for m, c in counts.items() if m not in trainable}
 
 
 def test_compared_settings_share_their_test_rows(spark, sf0001, scratch):
