@@ -272,3 +272,11 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert similarity.similar_documents(none).count() == 0
     assert packing.pack_documents(none, VOCABULARY).count() == 0
     assert language_model.score_texts(none, F.lit(True)).count() == 0
+
+
+def test_long_unrelated_texts_are_told_apart_by_their_buckets():
+    rng = np.random.default_rng(4)
+    one, other = (np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (20_000, 20_500))
+    near = np.concatenate([one[:19_500], other[:200]])
+    groups = similarity.possible_groups([similarity.bucket_counts(s) for s in (one, other, near)], 85)
+    assert groups[0] == groups[2] != groups[1]
