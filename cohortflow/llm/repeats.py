@@ -3,7 +3,7 @@
 Two equal strings of ``LENGTH`` bytes choose the same anchor inside them, so only
 suffixes around anchors whose next bytes occur twice need sorting.  Sampled
 splitters deal them out in ranges, each range sorts its suffixes token by token,
-and groups that cross a boundary are compared once more.
+some thousand anchors at a time, and groups that cross a boundary are compared once more.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ TOKEN = 40
 #: Start positions handled at once in a long text.
 SEGMENT = 1 << 20
 #: Distinct surroundings of one anchor that a range keeps together.
-GROUP_BLOCKS = 20_000
+GROUP_BLOCKS = 10_000
+#: Surroundings that a task sorts at once, besides the rest of an anchor's.
+PIECE_ROWS = 8_192
 _POWER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -118,17 +120,34 @@ def _runs(key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return key[first], start[first], start[np.append(first[1:], len(key))[: len(first)] - 1]
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows ordered by ``gram`` and ``part`` in small tables, none of which cuts such a group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, PIECE_ROWS):
+            table = pa.Table.from_batches([*held, batch.slice(start, PIECE_ROWS)])
+            gram, part = table["gram"].to_numpy(), table["part"].to_numpy()
+            borders = np.flatnonzero((gram[1:] != gram[:-1]) | (part[1:] != part[:-1])) + 1
+            whole = int(borders[-1]) if len(borders) else 0
+            if whole:
+                yield table.slice(0, whole)
+            held = table.slice(whole).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _sorted_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts of repeated strings in one range of suffixes.
+    """Starts of repeated strings in one range of suffixes, piece by piece.
 
     An anchor with more surroundings than a range keeps together is ``shared``:
     one start of each of its distinct strings is passed on with the string's hash.
     """
+    for table in _pieces(batches):
+        yield from _sorted_piece(table)
+
+
+def _sorted_piece(table: pa.Table) -> Iterator[pa.RecordBatch]:
     names = ["key", "first", "last", "string"]
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    table = pa.Table.from_batches(held)
     blocks = table["bytes"].to_pylist()
     lengths = np.fromiter(map(len, blocks), dtype=np.int64, count=len(blocks))
     data = np.frombuffer(b"".join(blocks), dtype=np.uint8)
@@ -175,7 +194,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     wanted = places.where("compared").groupBy("key").agg(
         F.collect_list(F.struct("gram", "block", "first", "last", "blocks")).alias("wanted"))
     suffixes = texts.join(wanted, "key").select("key", F.explode(F.transform("wanted", cut)).alias("a")).select("key", "a.*")
-    ranges = suffixes.repartitionByRange("gram", "part").select("key", "first", "shared", "bytes").mapInArrow(
+    ranges = suffixes.repartitionByRange("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(
         _sorted_range, "key long, first int, last int, string long")
     across = Window.partitionBy(F.coalesce("string", F.xxhash64("key", "first")))
     repeated = ranges.withColumn("ranges", F.count("*").over(across)).where(F.col("string").isNull() | (F.col("ranges") > 1))

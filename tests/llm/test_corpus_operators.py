@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -280,3 +281,18 @@ def test_long_unrelated_texts_are_told_apart_by_their_buckets():
     near = np.concatenate([one[:19_500], other[:200]])
     groups = similarity.possible_groups([similarity.bucket_counts(s) for s in (one, other, near)], 85)
     assert groups[0] == groups[2] != groups[1]
+
+
+def test_suffixes_of_a_range_are_sorted_in_small_pieces(monkeypatch):
+    rng = np.random.default_rng(8)
+    blocks = [bytes(rng.integers(97, 123, repeats.LENGTH + 4, dtype=np.uint8)) for _ in range(300)]
+    blocks[151] = blocks[150]
+    batch = pa.RecordBatch.from_pydict({
+        "key": pa.array(range(300), pa.int64()), "gram": pa.array([i // 2 for i in range(300)], pa.int64()),
+        "part": pa.array([0] * 300, pa.int64()), "shared": [False] * 300, "first": pa.array([0] * 300, pa.int32()), "bytes": blocks})
+    sizes, tokens = [], repeats.suffix_tokens
+    monkeypatch.setattr(repeats, "PIECE_ROWS", 25)
+    monkeypatch.setattr(repeats, "suffix_tokens", lambda data: sizes.append(len(data)) or tokens(data))
+    found = [row for part in repeats._sorted_range(iter([batch])) for row in part.to_pylist()]
+    assert [(r["key"], r["first"], r["last"]) for r in found] == [(150, 0, 4), (151, 0, 4)]
+    assert max(sizes) <= 26 * (repeats.LENGTH + 4) and sum(sizes) == 300 * (repeats.LENGTH + 4)
