@@ -107,3 +107,12 @@ def test_each_child_row_once_and_orphans_kept(spark, sf0001):
     masked = privacy_jobs.masked_encounters(spark, sf0001)
     assert masked.count() == cohort.snapshot("encounters", c).count()
     assert masked.select("month", "delivery", "feed", "line_no").distinct().count() == masked.count()
+
+
+def test_digest_of_contents_tells_apart_what_differs(spark):
+    rows = spark.createDataFrame(
+        [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("a", "", 0.0), ("a1:", "b", None), ("a", "1:b", None), ("a", "-", 0.0)],
+        "x string, y string, z double")
+    digests = [r[0] for r in rows.select(privacy_jobs._content_digest(rows, rows.columns)).collect()]
+    assert digests[0] == digests[1] and len(set(digests)) == 6
+    assert {len(d) for d in digests} == {32}
