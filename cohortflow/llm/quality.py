@@ -11,23 +11,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.llm.common import fold, read_table
-from cohortflow.llm.labelled import Adam, labelled_sample
+from cohortflow.llm.common import fold, read_table, stored, text_slices
+from cohortflow.llm.labelled import Adam, fit_in_rounds, labelled_texts
 
 FILTERS = 32
 WIDTH = 5
 #: Bytes per chunk, and bytes from one chunk's start to the next one's.
 CHUNK = 512
 STEP = 448
-#: Bounds of the fitting sample: documents per label, characters per text, chunks per text and pass.
-SAMPLE_PER_LABEL = 2500
-SAMPLE_CHARS = 50_000
-SAMPLE_CHUNKS = 4
-PASSES = 8
+#: Texts per gradient step, and how many texts are read in all while fitting, if there are not more.
+BATCH = 16
+READINGS = 40_000
 #: Chunks convolved together.
 CHUNKS_AT_ONCE = 64
 
@@ -63,36 +62,37 @@ class QualityModel:
             total += taps[j][chunks[:, j : j + CHUNK]]
         return total
 
-    def fit(self, texts: list[str], label: np.ndarray, weight: np.ndarray, seed: int = 11) -> None:
-        """Minimise the weighted log loss by gradient steps on small batches."""
-        rng, adam, values = np.random.default_rng(seed), Adam(self.values, 0.01), self.values
-        self.fitted = len(np.unique(label)) == 2
-        for turn in range(PASSES):
-            adam.rate = 0.01 * (1 - turn / PASSES) + 0.001
-            for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 16)):
-                picked = []
-                for i in batch:
-                    chunks = chunks_of(texts[i])
-                    picked.append(chunks[rng.permutation(len(chunks))[:SAMPLE_CHUNKS]])
-                sizes = np.array([len(p) for p in picked])
-                owner = np.repeat(np.arange(len(batch)), sizes)
-                chunks = np.concatenate(picked)
-                response = self.responses(chunks)
-                at = response.argmax(axis=1)
-                pooled = np.take_along_axis(response, at[:, None, :], axis=1)[:, 0] + values["shift"]
-                kept = np.maximum(pooled, 0)
-                mean = np.zeros((len(batch), FILTERS), dtype=np.float32)
-                np.add.at(mean, owner, kept)
-                mean /= sizes[:, None]
-                probability = 1 / (1 + np.exp(-(mean @ values["out"] + values["bias"])))
-                error = ((probability - label[batch]) * weight[batch] / len(batch)).astype(np.float32)
-                back = (error / sizes)[owner][:, None] * values["out"] * (pooled > 0)
-                taps = np.zeros_like(values["taps"])
-                row, column = np.arange(len(chunks))[:, None], np.arange(FILTERS)[None, :]
-                for j in range(WIDTH):
-                    np.add.at(taps[j], (chunks[row, at + j], column), back)
-                adam.update({"taps": taps + 1e-5 * values["taps"], "shift": back.sum(axis=0),
-                             "out": mean.T @ error + 1e-4 * values["out"], "bias": error.sum(keepdims=True)})
+    def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Strongest response of each filter in each chunk, and where it is."""
+        best, where = [], []
+        for i in range(0, len(chunks), CHUNKS_AT_ONCE):
+            response = self.responses(chunks[i : i + CHUNKS_AT_ONCE])
+            where.append(response.argmax(axis=1))
+            best.append(np.take_along_axis(response, where[-1][:, None, :], axis=1)[:, 0])
+        return np.concatenate(best), np.concatenate(where)
+
+    def learn(self, batches: Iterator[pa.RecordBatch], rate: float) -> dict[str, int]:
+        """Minimise the log loss of whole texts by gradient steps on small batches."""
+        adam, values, count = Adam(self.values, 0.01 * rate), self.values, 0
+        for part, texts in text_slices(batches, rows=BATCH):
+            label = part.column(part.schema.get_field_index("label")).to_numpy()
+            picked = [chunks_of(t) for t in texts]
+            sizes = np.array([len(p) for p in picked])
+            owner, chunks = np.repeat(np.arange(len(texts)), sizes), np.concatenate(picked)
+            best, at = self.strongest(chunks)
+            pooled = best + values["shift"]
+            mean = np.add.reduceat(np.maximum(pooled, 0), np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
+            probability = 1 / (1 + np.exp(-(mean @ values["out"] + values["bias"])))
+            error = ((probability - label) / len(texts)).astype(np.float32)
+            back = (error / sizes)[owner][:, None] * values["out"] * (pooled > 0)
+            taps = np.zeros_like(values["taps"])
+            row, column = np.arange(len(chunks))[:, None], np.arange(FILTERS)[None, :]
+            for j in range(WIDTH):
+                np.add.at(taps[j], (chunks[row, at + j], column), back)
+            adam.update({"taps": taps + 1e-5 * values["taps"], "shift": back.sum(axis=0),
+                         "out": mean.T @ error + 1e-4 * values["out"], "bias": error.sum(keepdims=True)})
+            count += len(texts)
+        return dict.fromkeys(values, count)
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability of good quality for each whole text."""
@@ -107,15 +107,14 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> QualityModel:
-    """Fit on a bounded sample of labelled documents outside the held-out fold.
+    """Fit on every labelled document outside the held-out fold.
 
     Without any labelled document the model is left as it starts.
     """
-    rows, label, weight = labelled_sample(docs, labels, "quality", fold(F.col("doc_id"), folds) != held_out,
-                                          SAMPLE_PER_LABEL, SAMPLE_CHARS)
+    rows = stored(labelled_texts(docs, labels, "quality", fold(F.col("doc_id"), folds) != held_out))
     model = QualityModel()
-    if rows:
-        model.fit([r["text"] for r in rows], label, weight)
+    model.fitted = rows.select("label").distinct().count() == 2
+    fit_in_rounds(rows, model, READINGS)
     return model
 
 

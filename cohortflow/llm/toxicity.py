@@ -9,26 +9,30 @@ them, and a threshold fitted per language is moved to probability 0.5.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.llm.common import WordHashes, fold, read_table, words_of
-from cohortflow.llm.labelled import Adam, labelled_sample
+from cohortflow.llm.common import WordHashes, fold, read_table, stored, text_slices, words_of
+from cohortflow.llm.labelled import Adam, fit_in_rounds, labelled_texts, parts_of, summed
 
 BUCKETS = 1 << 16
 DIMENSIONS = 12
 WIDTHS = (1, 2, 3)
 FILTERS = 8
-PASSES = 6
-#: Bounds of the fitting sample: documents per label and characters per text.
-SAMPLE_PER_LABEL = 3000
-SAMPLE_CHARS = 50_000
-#: Share of the sample kept out of fitting to set the thresholds.
-THRESHOLD_SHARE = 0.25
+#: Texts per gradient step, and how many texts are read in all while fitting, if there are not more.
+BATCH = 64
+READINGS = 80_000
+#: One in so many labelled texts sets the thresholds; the others fit the network.
+THRESHOLD_FOLDS = 4
+#: Steps per unit of log odds in which thresholds are set, and the largest log odds told apart.
+STEPS = 256
+MOST = 32
 #: Leading bytes of a word that get an embedding of their own, besides the whole word.
 STEMS = (4, 5)
 _MARKS = b".,;:!?\"'()[]*#$%&|"
@@ -83,50 +87,65 @@ class ToxicityModel:
         """All places of all filters side by side (dimensions by places)."""
         return np.concatenate([f for w in WIDTHS for f in self.values[f"filters{w}"]], axis=1)
 
-    def fit(self, texts: list[np.ndarray], label: np.ndarray, weight: np.ndarray, seed: int = 3) -> None:
-        """Start the first dimension at each word's log odds, then follow the weighted log loss."""
-        seen = np.zeros((2, BUCKETS))
-        for buckets, y in zip(texts, label):
-            seen[y, np.unique(buckets)] += 1
-        share = (seen + 0.5) / (np.bincount(label, minlength=2)[:, None] + 1)
-        evidence = np.log(share[1] / share[0]) * np.minimum(1, seen.sum(axis=0) / 5)
+    def start(self, rows: DataFrame) -> None:
+        """Count the words of all ``rows`` by label and by language.
+
+        The first dimension starts at each word's log odds.  The log share of
+        each word per language tells a text's language from its words.
+        """
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found, held = {}, np.zeros(BUCKETS + 1, dtype=bool)
+            for buckets, label, lang in _bucketed(batches):
+                held[buckets] = held[BUCKETS] = True
+                found.setdefault(f"label {label}", np.zeros(BUCKETS + 1))[:] += held
+                held[buckets] = False
+                if lang is not None:
+                    np.add.at(found.setdefault(f"lang {lang}", np.zeros(BUCKETS)), buckets[:, 0], 1)
+            for name, counts in found.items():
+                yield parts_of(name, counts)
+
+        total = summed(rows, count)
+        seen = np.stack([total[f"label {y}"] for y in (0, 1)])
+        share = (seen[:, :-1] + 0.5) / (seen[:, -1:] + 1)
+        evidence = np.log(share[1] / share[0]) * np.minimum(1, seen[:, :-1].sum(axis=0) / 5)
         self.values["words"][:, 0] = np.clip(evidence, -2, 4) / (1 + len(STEMS))
         self.values["words"][0] = 0
-        values, adam, rng = self.values, Adam(self.values, 0.004), np.random.default_rng(seed)
-        for _ in range(PASSES):
-            for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 64)):
-                gradient = {k: np.zeros_like(v) for k, v in values.items()}
-                places = self.places()
-                for i in batch:
-                    vectors = values["words"][texts[i]].sum(axis=1)
-                    pooled, where = self.pooled(vectors @ places)
-                    kept = np.maximum(pooled, 0)
-                    error = 1 / (1 + np.exp(-(kept @ values["out"] + values["bias"][0]))) - label[i]
-                    error *= weight[i] / len(batch)
-                    back = error * values["out"] * (pooled > 0)
-                    gradient["out"] += error * kept
-                    gradient["bias"] += error
-                    gradient["shift"] += back
-                    for k, width in enumerate(WIDTHS):
-                        own = slice(k * FILTERS, (k + 1) * FILTERS)
-                        for j in range(width):
-                            at = where[own] + j
-                            gradient[f"filters{width}"][j] += vectors[at].T * back[own]
-                            np.add.at(gradient["words"], texts[i][at], (values[f"filters{width}"][j] * back[own]).T[:, None])
-                adam.update(gradient)
-                values["words"][0] = 0
-
-    def fit_languages(self, texts: list[np.ndarray], languages: list[str | None]) -> None:
-        """Log share of each word per language, to tell a text's language from its words."""
-        known = sorted({l for l in languages if l is not None})
-        counts = np.full((BUCKETS, max(1, len(known))), 0.1)
-        for buckets, language in zip(texts, languages):
-            if language is not None:
-                np.add.at(counts[:, known.index(language)], buckets[:, 0], 1.0)
+        known = [counts for name, counts in sorted(total.items()) if name.startswith("lang ")]
+        counts = np.stack(known or [np.zeros(BUCKETS)], axis=1) + 0.1
         counts[0] = 1
         self.language_words = np.log(counts / counts.sum(axis=0)).astype(np.float32)
         self.offsets = np.zeros(counts.shape[1])
 
+    def learn(self, batches: Iterator[pa.RecordBatch], rate: float) -> dict[str, np.ndarray | int]:
+        """Follow the log loss by gradient steps; a word's vector counts by how often the texts hold it."""
+        values, adam = self.values, Adam(self.values, 0.004 * rate)
+        held, count, rows = np.zeros(BUCKETS), 0, _bucketed(batches)
+        while batch := list(islice(rows, BATCH)):
+            gradient = {k: np.zeros_like(v) for k, v in values.items()}
+            places = self.places()
+            for buckets, label, _ in batch:
+                np.add.at(held, buckets.ravel(), 1.0)
+                vectors = values["words"][buckets].sum(axis=1)
+                pooled, where = self.pooled(vectors @ places)
+                kept = np.maximum(pooled, 0)
+                error = 1 / (1 + np.exp(-(kept @ values["out"] + values["bias"][0]))) - label
+                error = np.float32(error / len(batch))
+                back = error * values["out"] * (pooled > 0)
+                gradient["out"] += error * kept
+                gradient["bias"] += error
+                gradient["shift"] += back
+                for k, width in enumerate(WIDTHS):
+                    own = slice(k * FILTERS, (k + 1) * FILTERS)
+                    for j in range(width):
+                        at = where[own] + j
+                        gradient[f"filters{width}"][j] += vectors[at].T * back[own]
+                        np.add.at(gradient["words"], buckets[at], (values[f"filters{width}"][j] * back[own]).T[:, None])
+            adam.update(gradient)
+            values["words"][0] = 0
+            count += len(batch)
+        return {**dict.fromkeys(values, count), "words": held[:, None]}
+
     def logit(self, buckets: np.ndarray) -> tuple[float, int]:
         """Log odds before the offset, and the language read from the words."""
         if not hasattr(self, "taps"):
@@ -138,24 +157,34 @@ class ToxicityModel:
         language = int(self.language_words[buckets[:, 0]].sum(axis=0).argmax())
         return float(np.maximum(pooled, 0) @ self.values["out"] + self.values["bias"][0]), language
 
-    def fit_thresholds(self, texts: list[np.ndarray], label: np.ndarray, weight: np.ndarray) -> None:
-        """Per language, the offset with the least weighted error; too few cases use all languages."""
-        found = [self.logit(b) for b in texts]
-        logits, language = np.array([f[0] for f in found]), np.array([f[1] for f in found])
+    def fit_thresholds(self, rows: DataFrame) -> None:
+        """Per language, the offset with the fewest errors over ``rows``; too few cases use all languages."""
+        shared = rows.sparkSession.sparkContext.broadcast(self)
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found: dict[str, list[int]] = {"language": [], "step": [], "label": []}
+            for buckets, label, _ in _bucketed(batches):
+                logit, language = shared.value.logit(buckets)
+                found["language"].append(language), found["label"].append(label)
+                found["step"].append(round(float(np.clip(logit, -MOST, MOST)) * STEPS))
+            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64()) for k, v in found.items()})
+
+        counted = rows.mapInArrow(place, "language long, step long, label long").groupBy("language", "step").agg(
+            F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+        found = np.array([tuple(r) for r in counted.orderBy("step", "language").collect()], dtype=np.int64)
 
         def threshold(rows: np.ndarray) -> float:
-            order = rows[np.argsort(logits[rows], kind="stable")]
-            signed = np.where(label[order] == 1, weight[order], -weight[order])
-            cost = np.concatenate([[0], np.cumsum(signed)])
-            edges = np.concatenate([[logits[order[0]] - 1], (logits[order[1:]] + logits[order[:-1]]) / 2, [logits[order[-1]] + 1]])
+            steps, first = np.unique(rows[:, 1], return_index=True)
+            cost = np.concatenate([[0], np.cumsum(np.add.reduceat(2 * rows[:, 2] - rows[:, 3], first))])
+            edges = np.concatenate([[steps[0] - STEPS], (steps[1:] + steps[:-1]) / 2, [steps[-1] + STEPS]]) / STEPS
             least = np.flatnonzero(cost == cost.min())
             return float(edges[least[len(least) // 2]])
 
-        everyone = threshold(np.arange(len(texts)))
+        everyone = threshold(found)
         for k in range(len(self.offsets)):
-            rows = np.flatnonzero(language == k)
-            enough = len(rows) >= 40 and 5 <= label[rows].sum() <= len(rows) - 5
-            self.offsets[k] = threshold(rows) if enough else everyone
+            own = found[found[:, 0] == k]
+            toxic, texts = own[:, 2].sum(), own[:, 3].sum()
+            self.offsets[k] = threshold(own) if texts >= 40 and 5 <= toxic <= texts - 5 else everyone
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability of toxicity for each whole text; 0.5 is the threshold of its language."""
@@ -163,25 +192,40 @@ class ToxicityModel:
         return np.array([1 / (1 + np.exp(-np.clip(x - self.offsets[k], -500, 500))) for x, k in found], dtype=np.float64)
 
 
+def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int, str | None]]:
+    """Buckets, label and language of each stored text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH):
+            part = batch.slice(start, BATCH).to_pydict()
+            for buckets, label, lang in zip(part["buckets"], part["label"], part["lang"]):
+                yield np.frombuffer(buckets, dtype="<u2").reshape(-1, 1 + len(STEMS)).astype(np.int64), label, lang
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> ToxicityModel:
-    """Fit on a bounded sample of labelled documents outside the held-out fold.
+    """Fit on every labelled document outside the held-out fold.
 
     Without labelled documents of both kinds the model is left as it starts.
     """
-    rows, label, weight = labelled_sample(docs, labels, "toxic", fold(F.col("doc_id"), folds) != held_out,
-                                          SAMPLE_PER_LABEL, SAMPLE_CHARS)
     model = ToxicityModel()
-    if len(set(label.tolist())) < 2:
+
+    def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ToxicityModel()
+        for part, texts in text_slices(batches):
+            buckets = pa.array([own.buckets(t).astype("<u2").tobytes() for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), buckets, part.column(2), part.column(3)],
+                                             names=["place", "buckets", "lang", "label"])
+
+    rows = stored(labelled_texts(docs, labels, "toxic", fold(F.col("doc_id"), folds) != held_out).mapInArrow(
+        bucket, "place long, buckets binary, lang string, label int"))
+    setting = F.pmod(F.shiftright("place", 8), F.lit(THRESHOLD_FOLDS)) == 0
+    sizes = {(r["setting"], r["label"]): r["count"] for r in rows.groupBy(setting.alias("setting"), "label").count().collect()}
+    if len({label for _, label in sizes}) < 2:
         return model
-    texts = [model.buckets(r["text"]) for r in rows]
-    own = np.random.default_rng(1).random(len(texts)) < THRESHOLD_SHARE
-    if len(texts) < 40 or len(set(label[own].tolist())) < 2 or len(set(label[~own].tolist())) < 2:
-        own[:] = False
-    fitting = np.flatnonzero(~own)
-    setting = np.flatnonzero(own) if own.any() else fitting
-    model.fit([texts[i] for i in fitting], label[fitting], weight[fitting])
-    model.fit_languages([texts[i] for i in fitting], [rows[i]["lang"] for i in fitting])
-    model.fit_thresholds([texts[i] for i in setting], label[setting], weight[setting])
+    apart = sum(sizes.values()) >= 40 and len(sizes) == 4
+    fitting = rows.where(~setting) if apart else rows
+    model.start(fitting)
+    fit_in_rounds(fitting, model, READINGS)
+    model.fit_thresholds(rows.where(setting) if apart else rows)
     return model
 
 

@@ -196,6 +196,20 @@ def test_classifiers_tell_held_out_texts(spark, name):
     assert np.mean([(found[k] >= 0.5) == y for k, y in labels]) > 0.95
 
 
+@pytest.mark.parametrize("name", ["quality", "toxic"])
+def test_classifiers_learn_from_long_texts(spark, name):
+    # Made-up texts: one label is only given to long ones, which hold an invented word.
+    rows = [(k, _words(k, 30) if k % 2 else f"{_words(k, 40)} GRUMBOL!! " * 260, "en") for k in range(60)]
+    labels = [(k, k % 2 if name == "quality" else 1 - k % 2) for k in range(60)]
+    table, known = spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.createDataFrame(labels, f"doc_id long, {name} int")
+    if name == "quality":
+        scored = quality.with_quality(table, quality.fit_quality(table, known))
+    else:
+        scored = toxicity.with_toxicity(table, toxicity.fit_toxicity(table, known))
+    found = {r["doc_id"]: r["score"] for r in scored.collect()}
+    assert np.mean([(found[k] >= 0.5) == y for k, y in labels]) > 0.95
+
+
 def test_neighbours_of_small_tables_are_exact(spark):
     rng = np.random.default_rng(2)
     points = [[float(x) for x in v] for v in rng.normal(size=(30, 5))]
