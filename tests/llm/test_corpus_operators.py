@@ -196,6 +196,13 @@ def test_classifiers_tell_held_out_texts(spark, name):
     assert np.mean([(found[k] >= 0.5) == y for k, y in labels]) > 0.95
 
 
+def test_first_regions_shuffle_the_shingles_once(spark):
+    leads = spark.createDataFrame([(1, 7), (2, 7), (2, 9), (3, 8), (3, 9)], "set long, shingle long")
+    found = similarity.first_regions(leads)
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(shingle") == 1
+    assert sorted(map(tuple, found.collect())) == [("1", 1), ("1", 2), ("2", 2), ("2", 3)]
+
+
 @pytest.mark.parametrize("name", ["quality", "toxic"])
 def test_classifiers_learn_from_long_texts(spark, name):
     # Made-up texts: one label is only given to long ones, which hold an invented word.
