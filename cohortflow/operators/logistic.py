@@ -1,11 +1,10 @@
-"""Class-weighted L2 logistic regression with Spark ML, as a saved pipeline.
+"""Class-weighted L2 logistic regression, as a saved Spark ML pipeline.
 
 The objective is ``0.5 |beta|^2 + C * sum_i w_i * log(1 + exp(-s_i (beta.x_i + b)))``
-with an unpenalised intercept.  Spark's ``LogisticRegression`` minimises
-``(1 / sum w) * sum_i w_i * loss_i + regParam / 2 * |beta|^2``; scaling by
-``sum w`` shows the two agree when ``regParam = 1 / (C * sum w)``, with
-``standardization=False`` and ``elasticNetParam=0``.  Each L-BFGS step is one
-distributed gradient aggregation.
+with an unpenalised intercept.  It is strictly convex, so Newton steps reach its
+one optimum in a few passes over the rows, however the features are correlated.
+A pass adds up the loss, its gradient and its second derivatives in every task;
+only their sums, whose number depends on the features alone, reach the driver.
 
 The fitted pipeline is ``SQLTransformer`` (the frozen design expressions) ->
 ``VectorAssembler`` -> ``LogisticRegressionModel``: built-in stages only, so
@@ -14,16 +13,22 @@ it saves, loads and scores batch or streaming DataFrames unchanged.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.preprocessing import TARGET, FittedStats, design_columns_sql
+from cohortflow.operators.preprocessing import TARGET, FittedStats, design_columns_sql, design_matrix
 
-WEIGHT_COL = "_class_weight"
+#: A Newton step this small, relative to the coefficients, is the last: the error left is about its square.
+LAST_STEP = 1e-6
 
 
 def design_stages(stats: FittedStats) -> list:
@@ -36,38 +41,96 @@ def design_stages(stats: FittedStats) -> list:
     ]
 
 
+def loss_sums(rows: DataFrame, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Weighted log loss of ``rows`` at ``theta`` (coefficients, then intercept), its gradient and second derivatives.
+
+    ``rows`` holds ``features``, a 0/1 ``label`` and its ``weight``.
+    """
+    n = len(theta)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, gradient, curvature = 0.0, np.zeros(n), np.zeros((n, n))
+        for batch in batches:
+            x = np.ones((batch.num_rows, n))
+            x[:, :-1] = batch.column(0).flatten().to_numpy().reshape(-1, n - 1)
+            label, weight = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            margin = x @ theta
+            loss += weight @ (np.logaddexp(0, margin) - label * margin)
+            probability = 0.5 * (1 + np.tanh(0.5 * margin))
+            gradient += (weight * (probability - label)) @ x
+            curvature += (x * (weight * probability * (1 - probability))[:, None]).T @ x
+        sums = np.concatenate([[loss], gradient, curvature.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["cell", "value"])
+
+    found = rows.select("features", "label", "weight").mapInArrow(add, "cell long, value double").groupBy("cell").agg(
+        F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(1 + n + n * n)
+    sums[found["cell"].to_numpy()] = found["value"].to_numpy()
+    return sums[0], sums[1 : n + 1], sums[n + 1 :].reshape(n, n)
+
+
+def solve(rows: DataFrame, size: int, c: float = 1.0, max_iter: int = 500) -> np.ndarray:
+    """The ``size`` coefficients and the intercept that minimise the objective over ``rows``."""
+    theta, step, reached = np.zeros(size + 1), np.zeros(size + 1), np.inf
+    penalised = np.append(np.ones(size), 0.0)
+    for _ in range(max_iter):
+        tried = theta - step
+        loss, gradient, curvature = loss_sums(rows, tried)
+        value = c * loss + 0.5 * (penalised * tried) @ tried
+        if not np.isfinite(value):
+            raise ValueError("the features or weights hold values that are not finite")
+        if value > reached + 1e-9 * abs(reached):
+            step = step / 2
+            continue
+        theta, reached = tried, value
+        step = np.linalg.solve(c * curvature + np.diag(penalised), c * gradient + penalised * theta)
+        if np.abs(step).max() <= LAST_STEP * max(1.0, np.abs(theta).max()):
+            return theta - step
+    return theta
+
+
+def as_model(spark, size: int, theta: np.ndarray | None, labels: list[int], target: str = TARGET) -> LogisticRegressionModel:
+    """A Spark ML model of ``size`` features with the coefficients and intercept ``theta``.
+
+    Spark ML only makes models by fitting, so bounds leave the fit no other
+    values; its two rows let every feature vary.  With a single label there is
+    no ``theta``: the model is then certain of that label.
+    """
+    rows = [(Vectors.dense([float(k)] * size), float(labels[k % len(labels)])) for k in (0, 1)]
+    fit = LogisticRegression(
+        featuresCol="features",
+        labelCol=target,
+        standardization=False,
+        maxIter=0,
+        family="binomial",
+        probabilityCol="_probability",
+        rawPredictionCol="_raw",
+        predictionCol="_prediction",
+    )
+    if theta is not None:
+        own, intercept = DenseMatrix(1, size, theta[:-1].tolist()), Vectors.dense([theta[-1]])
+        fit.setLowerBoundsOnCoefficients(own).setUpperBoundsOnCoefficients(own)
+        fit.setLowerBoundsOnIntercepts(intercept).setUpperBoundsOnIntercepts(intercept)
+    return fit.fit(spark.createDataFrame(rows, ["features", target]))
+
+
 def fit_pipeline(
     train: DataFrame,
     stats: FittedStats,
     weights: dict[int, float],
     c: float = 1.0,
     max_iter: int = 500,
-    tol: float = 1e-10,
     target: str = TARGET,
 ) -> PipelineModel:
-    """Fit the design stages and the weighted logistic regression on ``train``."""
+    """Fit the weighted logistic regression on ``train``, behind its design stages."""
     weight = F.lit(0.0)
     for label, w in weights.items():
         weight = F.when(F.col(target) == F.lit(label), F.lit(float(w))).otherwise(weight)
-    weighted = train.withColumn(WEIGHT_COL, weight)
-    total_weight = weighted.agg(F.sum(WEIGHT_COL).alias("w")).collect()[0]["w"]
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol=target,
-        weightCol=WEIGHT_COL,
-        regParam=1.0 / (c * total_weight),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-        probabilityCol="_probability",
-        rawPredictionCol="_raw",
-        predictionCol="_prediction",
-    )
-    pipeline = Pipeline(stages=[*design_stages(stats), lr])
-    return pipeline.fit(weighted.withColumn(target, F.col(target).cast("double")))
+    rows = design_matrix(train.withColumn("weight", weight), stats, target, keep=("weight",)).withColumn(
+        "label", F.col(target).cast("double"))
+    size = stats.vector_size()
+    theta = solve(rows, size, c, max_iter) if len(weights) > 1 else None
+    return PipelineModel([*design_stages(stats), as_model(train.sparkSession, size, theta, sorted(weights), target)])
 
 
 def coefficients(spark, model: PipelineModel) -> DataFrame:

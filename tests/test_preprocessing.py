@@ -41,6 +41,15 @@ def test_exact_medians_match_python(spark):
         assert got[g] == statistics.median(v for f, v in rows if f == g)
 
 
+def test_lowest_hashes_go_to_test(spark):
+    rows = spark.range(3000).select("id", (F.col("id") % 7 == 0).cast("int").alias("readmit_30d"))
+    split = prep.stratified_split(rows, identity=["id"]).withColumn("hash", F.xxhash64(F.lit(42), "id")).collect()
+    assert sorted(r["id"] for r in split) == list(range(3000))
+    for label, quota in prep.test_quotas({0: 2571, 1: 429}, 0.2).items():
+        ordered_rows = sorted((r["hash"], r["split"]) for r in split if r["readmit_30d"] == label)
+        assert [s for _, s in ordered_rows] == ["test"] * quota + ["train"] * (len(ordered_rows) - quota)
+
+
 def test_mode_and_levels(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), (None,), (None,)], "GENDER string")
     fill, levels = prep.fit_categorical(df)["GENDER"]

@@ -49,6 +49,30 @@ def test_coefficients_match_numpy(spark, sf001):
         assert got[i] == pytest.approx(theta[i], abs=1e-5)
 
 
+def test_fit_takes_few_passes(spark):
+    # Made-up amounts, of which two depend on each other almost exactly.
+    rows = spark.range(400).select(
+        (F.col("id") % 97).cast("double").alias("INCOME"), (F.col("id") % 97 + F.col("id") / 1e4).alias("HEALTHCARE_EXPENSES"),
+        (F.pow(F.lit(1.02), F.col("id"))).alias("HEALTHCARE_COVERAGE"), (F.xxhash64("id") % 3 == 0).cast("int").alias("readmit_30d"),
+        F.concat(F.lit("state "), F.col("id") % 30).alias("STATE")).checkpoint(eager=True)
+    stats = prep.fit_stats(rows)
+    spark.sparkContext.setJobGroup("few-passes", "fit")
+    model = logistic.fit_pipeline(rows, stats, {0: 0.75, 1: 1.5})
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few-passes")
+    spark.sparkContext.setJobGroup("other", "")
+    assert 0 < len(jobs) < 40
+    design = prep.design_matrix(rows, stats).collect()
+    y = np.array([r["readmit_30d"] for r in design])
+    theta = _newton(np.array([r["features"] for r in design]), y, np.where(y == 1, 1.5, 0.75))
+    assert [*model.stages[-1].coefficients, model.stages[-1].intercept] == pytest.approx(theta.tolist(), abs=1e-8)
+
+
+def test_one_label_makes_a_certain_model(spark):
+    rows = spark.createDataFrame([(1.0, 0), (3.0, 0), (8.0, 0)], "INCOME double, readmit_30d int")
+    model = logistic.fit_pipeline(rows, prep.fit_stats(rows), {0: 1.0})
+    assert list(model.stages[-1].coefficients) == [0.0] and model.stages[-1].intercept == -float("inf")
+
+
 def test_saved_model_reloads_and_scores_identically(spark, sf0001, scratch):
     cohort = Cohort(spark, sf0001)
     features = cohort.features(cohort.cutoff(), keep_row_key=True)
