@@ -232,7 +232,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows.append((np.frombuffer(data, dtype=np.uint8)[~gone[1:-1]].tobytes(), edges[::2].tolist(), edges[1::2].tolist()))
         return pd.DataFrame(rows, columns=["kept", "starts", "ends"])
 
-    return base.join(runs, "key", "left").select("row", cut("text", "firsts", "lasts").alias("cut")).select(
+    # Otherwise a filter on the result runs the function a second time, in Python workers of its own.
+    once = cut.asNondeterministic()
+    return base.join(runs, "key", "left").select("row", once("text", "firsts", "lasts").alias("cut")).select(
         "row.*", F.col("cut.kept").alias("kept"),
         F.arrays_zip(F.col("cut.starts").alias("start"), F.col("cut.ends").alias("end")).alias("removed"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -317,3 +318,9 @@ def test_suffixes_of_a_range_are_sorted_in_small_pieces(monkeypatch):
     found = [row for part in repeats._sorted_range(iter([batch])) for row in part.to_pylist()]
     assert [(r["key"], r["first"], r["last"]) for r in found] == [(150, 0, 4), (151, 0, 4)]
     assert max(sizes) <= 26 * (repeats.LENGTH + 4) and sum(sizes) == 300 * (repeats.LENGTH + 4)
+
+
+def test_a_filter_on_cut_texts_cuts_them_once(spark, docs, capsys):
+    corpus_pipeline.cut_repeated_passages(spark, docs.select("doc_id", "text"), "").explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"[-+] ArrowEvalPython", plan)) == 1
