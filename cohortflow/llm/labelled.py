@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.common import likely_matches
+
 #: Times that the results of all tasks are averaged while a model is fitted.
 ROUNDS = 8
 #: Texts from which one task learns in a round.
@@ -28,7 +30,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, target: str, training: Co
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     known = labels.where(training).select("doc_id", F.col(target).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"))
-    return rows.join(known, "doc_id").select(F.xxhash64("doc_id", "text").alias("place"), "text", "lang", "label")
+    return likely_matches(rows, known, ["doc_id"], ["doc_id"]).join(known, "doc_id").select(F.xxhash64("doc_id", "text").alias("place"), "text", "lang", "label")
 
 
 def parts_of(name: str, numbers: np.ndarray) -> pa.RecordBatch:

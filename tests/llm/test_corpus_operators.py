@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortflow.llm import (
+    common,
     decontamination,
+    labelled,
     language,
     language_model,
     neighbours,
@@ -324,3 +326,19 @@ def test_a_filter_on_cut_texts_cuts_them_once(spark, docs, capsys):
     corpus_pipeline.cut_repeated_passages(spark, docs.select("doc_id", "text"), "").explain()
     plan = capsys.readouterr().out
     assert len(re.findall(r"[-+] ArrowEvalPython", plan)) == 1
+
+
+def test_only_likely_matches_reach_a_join(spark):
+    rows = spark.range(20_000).selectExpr("id as a", "if(id % 7 = 0, null, id) as b")
+    keys = rows.where("a % 100 = 0").selectExpr("cast(a as int) as x", "b as y")
+    left = {r["a"] for r in common.likely_matches(rows, keys, ["a", "b"], ["x", "y"]).collect()}
+    assert left >= set(range(0, 20_000, 100)) and len(left) < 220
+    assert common.likely_matches(rows, keys.limit(0), ["a"], ["x"]).isEmpty()
+
+
+def test_texts_without_a_label_are_not_shuffled(spark, docs, capsys):
+    labels = spark.createDataFrame([(0, 1), (3, 0)], "doc_id long, quality int")
+    found = labelled.labelled_texts(docs, labels, "quality", F.lit(True))
+    assert sorted((r["text"], r["label"]) for r in found.collect()) == sorted([(_texts()[0], 1), (_texts()[3], 0)])
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
